@@ -115,4 +115,4 @@ def export_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> st
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV written by ``export_csv`` with the same options."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
