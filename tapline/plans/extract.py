@@ -149,3 +149,34 @@ SELECT file_name, count(DISTINCT run_id)::BIGINT AS runs,
   list_sort(list(DISTINCT run_id)) AS run_ids
 FROM bronze_snapshots GROUP BY file_name HAVING count(DISTINCT run_id) >= 2
 """
+
+# Raw records that are JSON objects, with the nine listing fields as text.
+OBJECT_RECORDS_SQL = """
+SELECT run_id, pos, record,
+  json_extract_string(record, '$.id') AS id,
+  json_extract_string(record, '$.name') AS name,
+  json_extract_string(record, '$.brewery_type') AS brewery_type,
+  json_extract_string(record, '$.street') AS street,
+  json_extract_string(record, '$.city') AS city,
+  json_extract_string(record, '$.state') AS state,
+  json_extract_string(record, '$.postal_code') AS postal_code,
+  json_extract_string(record, '$.country') AS country,
+  json_extract_string(record, '$.website_url') AS website_url
+FROM (SELECT * FROM {src}
+      WHERE coalesce(CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' END, false))
+"""
+
+CONFORM_RECORDS_SQL = ("SELECT run_id, pos, id, name, brewery_type, street, city, state, "
+                       "postal_code, country, website_url FROM ("
+                       + OBJECT_RECORDS_SQL.format(src="bronze_snapshots") + ")")
+
+QUARANTINE_BAD_RECORDS_SQL = """
+SELECT run_id, pos,
+  CASE WHEN NOT is_obj THEN 'unparseable' ELSE 'missing_id' END AS reason, record
+FROM (SELECT run_id, pos, record, is_obj,
+        CASE WHEN is_obj THEN json_type(record, '$.id') END AS id_type
+      FROM (SELECT *, coalesce(CASE WHEN json_valid(record)
+                                    THEN json_type(record) = 'OBJECT' END, false) AS is_obj
+            FROM bronze_snapshots))
+WHERE NOT is_obj OR id_type IS NULL OR id_type = 'NULL'
+"""
