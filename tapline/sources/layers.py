@@ -57,6 +57,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file (not a folder) on its own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def scan_layer(spark: SparkSession, path: str, schema: StructType,
                columns: Sequence[str] | None = None) -> LayerScan:
     """Load a Parquet layer, flat or partitioned, with its known schema.
