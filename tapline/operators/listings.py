@@ -44,10 +44,14 @@ def approx_distinct_ids_by(log: DataFrame, key: str = "country", lg_k: int = HLL
 
     Each task builds one sketch per key value and the shuffle merges sketches,
     so the cost does not grow with the number of distinct ids.  Sketches of
-    small groups hold their values as a list and are exact.
+    small groups hold their values as a list and are exact.  Every sketch is
+    estimated through a union (with itself), which uses the register-based
+    estimator: a sketch built in one task would otherwise be estimated from
+    its insertion history, and the result would depend on partitioning.
     """
+    sketch = F.hll_sketch_agg(F.col("id"), lg_k)
     return (log.groupBy(key)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("id"), lg_k)).alias("listings")))
+            .agg(F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("listings")))
 
 
 def latest_per_id(log: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:

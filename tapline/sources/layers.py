@@ -95,7 +95,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -121,6 +120,12 @@ def export_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> st
     return target.toString()
 
 
+# Reading marks NULL with a value no text holds, so that only an unquoted
+# empty field reads as NULL and a quoted one as the empty string.
+CSV_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV written by ``export_csv`` with the same options."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a CSV written by ``export_csv``: NULL and the empty string stay apart."""
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("nullValue", CSV_READ_NULL).option("multiLine", "true").csv(path))
