@@ -24,7 +24,9 @@ ACCEPTED_TYPES = [
 UNKNOWN_TYPE = "unknown"
 UNITED_STATES = "United States"
 UNITED_STATES_ALIASES = ["US", "USA", "United States"]
-STATE_CODE_PATTERN = "^[A-Z]{2}$"
+# Two ASCII capitals; UNIX_LINES mode (?d) lets "$" match before a final "\n"
+# only, so "SP\n" keeps "SP" while "SP\r" is not a code.
+STATE_CODE_PATTERN = "(?d)^[A-Z]{2}$"
 
 # Standardizing preset: Brazil alias ignoring case, then brewery type restriction.
 STANDARDIZE_RULES = [

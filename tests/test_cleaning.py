@@ -39,9 +39,10 @@ def test_restrict_edges(spark):
 
 def test_state_code_edges(spark):
     df = spark.createDataFrame([("ca",), ("12",), (None,), ("SP\n",), (" SP",), ("California",),
-                                ("RJ",), ("",)], "state string")
+                                ("RJ",), ("",), ("SP\r",), ("SP\r\n",), ("SP\n\n",)],
+                               "state string")
     got = [r.state for r in cleaning.extract_state_code(df).collect()]
-    assert got == ["", "", None, "SP", "", "", "RJ", ""]
+    assert got == ["", "", None, "SP", "", "", "RJ", "", "", "", ""]
 
 
 def test_country_fill_and_us_alias(spark):
