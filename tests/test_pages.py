@@ -192,3 +192,31 @@ def test_fetch_requests_per_run(spark, scratch):
     rows = {r.page: (r.http_status, r.body is None, r.error is None) for r in got.collect()}
     assert rows == {1: (200, False, True), 2: (200, False, True), 3: (None, True, False)}
     assert pages.flatten_pages(got, runs).count() == 3
+
+
+def test_gated_batch_outcomes_and_layers(spark, scratch):
+    folder = tables_dir("odd")
+    outcomes = {r.run_id: (r.records, r.passed, list(r.failed))
+                for r in jobs.gated_batch(spark, folder, out_dir=scratch).collect()}
+    rows, caps = load_pages(folder)
+    expected = {run_id: [0, False] for run_id, *_ in rows}
+    for run_id, _, _, record in sequential_extract(rows, caps):
+        value = json.loads(record)
+        expected[run_id][0] += 1
+        expected[run_id][1] |= not isinstance(value, dict) or value.get("id") is None
+    for run_id, (n, has_null_id) in expected.items():
+        records, passed, failed = outcomes[run_id]
+        assert records == n
+        assert passed == (n > 0 and not has_null_id)
+        assert failed == ([] if passed else ["dataset_nao_vazio"] if n == 0 else ["ids_sem_nulos"])
+    events = spark.read.parquet(f"{scratch}/run_events")
+    kinds = {(r.run_id, r.kind) for r in events.collect()}
+    for run_id, (_, passed, _) in outcomes.items():
+        assert (run_id, "processed") in kinds
+        assert ((run_id, "success") in kinds) == passed
+        assert ((run_id, "alert") in kinds) == (not passed)
+    silver_runs = {r.run_id for r in spark.read.parquet(f"{scratch}/prata").select("run_id")
+                   .distinct().collect()}
+    assert silver_runs == {r for r, (n, ok, _) in outcomes.items() if ok}
+    gold_total = spark.read.parquet(f"{scratch}/ouro").agg(F.sum("count")).first()[0]
+    assert gold_total == sum(n for n, ok, _ in outcomes.values() if ok)
