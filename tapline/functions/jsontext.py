@@ -18,10 +18,23 @@ PAGE_EMPTY = "empty"
 PAGE_FAILED = "failed"
 
 
+# Whitespace JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ends_with(text: Column, closing: str) -> Column:
+    """Whether ``text`` ends with ``closing`` once trailing JSON whitespace is cut.
+
+    Spark's JSON functions stop after the first complete value and ignore
+    what follows, so this rejects text such as ``[1, 2] junk``.
+    """
+    return F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(closing))
+
+
 def page_length(http_status="http_status", error="error", body="body") -> Column:
     """Number of elements of a page's JSON array; NULL when the page failed.
 
@@ -30,7 +43,7 @@ def page_length(http_status="http_status", error="error", body="body") -> Column
     object, HTML, truncated or empty text).
     """
     status, err, text = _col(http_status), _col(error), _col(body)
-    healthy = status.between(200, 299) & err.isNull()
+    healthy = status.between(200, 299) & err.isNull() & ends_with(text, "]")
     return F.when(healthy, F.json_array_length(text))
 
 
@@ -52,7 +65,8 @@ def record_fields(record="record") -> Column:
     String values are decoded, numbers, booleans and nested values keep their
     JSON text, and JSON null becomes a NULL map value.
     """
-    return F.from_json(_col(record), "map<string,string>")
+    text = _col(record)
+    return F.when(ends_with(text, "}"), F.from_json(text, "map<string,string>"))
 
 
 def conformed(fields: Column, columns: Sequence[str]) -> list[Column]:

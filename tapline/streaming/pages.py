@@ -107,17 +107,18 @@ def released_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def start_page_stream(spark: SparkSession, source: str, runs: DataFrame, records_path: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Append released records to the bronze record log as pages stream in."""
+    """Append released records to the bronze record log (JSON Lines) as pages stream in."""
     pages = file_stream(spark, source, FETCH_PAGES_SCHEMA,
                         max_files_per_trigger=max_files_per_trigger)
-    writer = (released_records(pages, runs).writeStream.format("parquet").outputMode("append")
+    writer = (released_records(pages, runs).writeStream.format("json").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(records_path)
 
 
 def read_records(spark: SparkSession, records_path: str) -> DataFrame:
-    return spark.read.schema(RECORD_SCHEMA).parquet(records_path)
+    """The bronze record log written by the stream (committed files only)."""
+    return spark.read.schema(RECORD_SCHEMA).json(records_path)
 
 
 def page_stream_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -106,17 +106,19 @@ def test_stops_short_failed_missing_and_empty(spark):
         (4, 1, 200, None, body([1])), (4, 3, 200, None, body([3])),
         (5, 1, 200, None, '{"error": "rate limited"}'), (5, 2, 200, None, body([2])),
         (6, 1, 200, None, body([1, 2])), (6, 1, 200, None, body([1, 2])),
+        (7, 1, 200, None, body([1]) + "\n"), (7, 2, 200, None, body([2]) + " <html>"),
     ]
-    caps = {1: 3, 2: 3, 3: 3, 4: 3, 5: 3, 6: 1}
+    caps = {1: 3, 2: 3, 3: 3, 4: 3, 5: 3, 6: 1, 7: 2}
     pages_df, runs_df = built_pages(spark, rows, caps)
     got = {}
     for r in pages.flatten_pages(pages_df, runs_df).collect():
         got[r.run_id] = got.get(r.run_id, 0) + 1
-    assert got == {1: 40, 2: 3, 3: 1, 4: 1, 6: 2}
+    assert got == {1: 40, 2: 3, 3: 1, 4: 1, 6: 2, 7: 1}
     stats = {r.run_id: (r.pages, r.stop_page, r.stop_reason, r.records)
              for r in pages.extract_run_stats(pages_df, runs_df).collect()}
     assert stats == {1: (3, 3, "empty", 40), 2: (3, None, None, 3), 3: (3, 2, "failed", 1),
-                     4: (2, 2, "failed", 1), 5: (2, 1, "failed", 0), 6: (1, None, None, 2)}
+                     4: (2, 2, "failed", 1), 5: (2, 1, "failed", 0), 6: (1, None, None, 2),
+                     7: (2, 2, "failed", 1)}
 
 
 def test_placeholder_only_for_runs_without_records(spark):

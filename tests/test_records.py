@@ -19,6 +19,7 @@ def test_conform_edges(spark):
         (1, 2, '{"id": "x", "name": "trunc'),
         (1, 3, '[{"id": "y"}]'),
         (1, 3, '{"id": "", "tags": ["a"]}'),
+        (1, 4, '{"id": "z"} trailing text'),
     ]
     df = spark.createDataFrame(rows, "run_id long, pos int, record string")
     got = [(r.pos, r.id, r.name, r.state, r.country)
