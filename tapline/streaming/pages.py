@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from tapline.functions.jsontext import page_elements, page_length
 from tapline.schemas import FETCH_PAGES_SCHEMA
-from tapline.session import workspace
+from tapline.session import ship_package, workspace
 from tapline.sources.tables import read_table, table_path
 from tapline.streaming.common import file_stream, run_available
 
@@ -108,6 +108,7 @@ def start_page_stream(spark: SparkSession, source: str, runs: DataFrame, records
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Append released records to the bronze record log (JSON Lines) as pages stream in."""
+    ship_package(spark)
     pages = file_stream(spark, source, FETCH_PAGES_SCHEMA,
                         max_files_per_trigger=max_files_per_trigger)
     writer = (released_records(pages, runs).writeStream.format("json").outputMode("append")

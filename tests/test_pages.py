@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapline.plans import extract, jobs
 from tapline.schemas import FETCH_PAGES_SCHEMA, RUNS_SCHEMA
 from tapline.sources import pages
-from tapline.sources.rest import ListingsApiSource, fetch, fetch_requests, page_requests
+from tapline.sources.rest import fetch, fetch_requests, page_requests, register_api_source
 from tapline.sources.snapshots import read_snapshots, write_snapshots
 from tests.conftest import tables_dir
 
@@ -177,7 +177,7 @@ def test_fetch_reports_errors_as_rows(scratch):
 
 def test_api_source_pagination(spark, scratch):
     write_api_files(scratch, {1: body(range(0, 20)), 2: body(range(20, 40)), 3: "[]"})
-    spark.dataSource.register(ListingsApiSource)
+    register_api_source(spark)
     api = (spark.read.format("listings_api").option("url", f"file://{scratch}/{{page}}.json")
            .option("pages", 3).option("pages_per_partition", 2).load())
     assert api.count() == 3
