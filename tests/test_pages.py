@@ -222,3 +222,21 @@ def test_gated_batch_outcomes_and_layers(spark, scratch):
     assert silver_runs == {r for r, (n, ok, _) in outcomes.items() if ok}
     gold_total = spark.read.parquet(f"{scratch}/ouro").agg(F.sum("count")).first()[0]
     assert gold_total == sum(n for n, ok, _ in outcomes.values() if ok)
+
+
+def test_api_source_single_record_and_oversized_page(spark, scratch):
+    # Responses made up for the test: one record on page 1; two records on a
+    # page requested with per_page 1; then an empty page.
+    write_api_files(f"{scratch}/one", {1: json.dumps([{"id": "b1", "name": "Cervejaria A",
+                                                       "country": "Brazil"}]), 2: "[]"})
+    write_api_files(f"{scratch}/two", {1: json.dumps([{"id": "b1", "country": "Brazil"},
+                                                      {"id": "b2", "country": "BR"}]), 2: "[]"})
+    register_api_source(spark)
+    for name, expected in (("one", 1), ("two", 2)):
+        api = (spark.read.format("listings_api").option("url", f"file://{scratch}/{name}/{{page}}.json")
+               .option("pages", 3).load().withColumn("run_id", F.lit(1).cast("bigint")))
+        records = pages.flatten_pages(api).collect()
+        assert len(records) == expected
+    one = (spark.read.format("listings_api").option("url", f"file://{scratch}/one/{{page}}.json")
+           .option("pages", 1).load().withColumn("run_id", F.lit(1).cast("bigint")))
+    assert json.loads(pages.flatten_pages(one).first().record)["name"] == "Cervejaria A"

@@ -80,3 +80,12 @@ def test_metrics_ignore_repeats_and_arrival_order(spark):
     assert got == {1: (5, 2, 0, 1), 2: (0, None, 1, 1)}
     levels = sorted(r.level for r in runlog.alert_log(events).collect())
     assert levels == ["erro", "erro"]
+
+
+def test_null_and_unknown_levels_become_erro(spark):
+    t = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [event(1, 1, "alert", t, level=None), event(2, 1, "alert", t, level="warning"),
+            event(3, 1, "alert", t, level="aviso", context='{"k": 1}')]
+    events = spark.createDataFrame(rows, MONITOR_EVENTS_SCHEMA)
+    got = sorted((r.event_id, r.level, r.context) for r in runlog.alert_log(events).collect())
+    assert got == [(1, "erro", "{}"), (2, "erro", "{}"), (3, "aviso", '{"k": 1}')]
