@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tapline.session import workspace
 from tapline.sources import pages as page_ops
 from tapline.sources import records as record_ops
-from tapline.sources.layers import overwrite_parquet
 from tapline.sources.snapshots import ingest_label, read_snapshots, write_snapshots
 from tapline.sources.tables import read_table
 from tapline.schemas import LISTING_COLUMNS
