@@ -93,3 +93,21 @@ def test_sample_csv_export_is_a_subset(spark, scratch):
     remaining = list(silver)
     for row in bag(got):
         remaining.remove(row)
+
+
+def test_layer_report_artifacts_and_missing_layer(spark, scratch):
+    from tapline.plans import jobs
+    folder = tables_dir("sf0.001")
+    rows = {r.layer: r.rows for r in jobs.layer_report(spark, folder, out_dir=scratch).collect()}
+    silver = spark.read.parquet(f"{folder}/bronze_log.parquet")
+    assert rows == {"prata": silver.count(),
+                    "ouro": silver.select("country", "state", "brewery_type").distinct().count()}
+    reports_dir = f"{scratch}/relatorios"
+    for name in ("preview_prata.csv", "resumo_prata.csv", "preview_ouro.csv", "resumo_ouro.csv"):
+        assert os.path.isfile(f"{reports_dir}/{name}")
+    assert read_csv(spark, f"{reports_dir}/resumo_prata.csv", LISTING_SCHEMA).count() == 20
+    ranks = [r["rank"] for r in spark.read.parquet(f"{reports_dir}/paises_ouro").collect()]
+    assert sorted(ranks) == list(range(1, len(ranks) + 1))
+    again = jobs.layer_report_job(spark, f"{scratch}/prata", f"{scratch}/no_gold_here",
+                                  f"{scratch}/relatorios_2")
+    assert {r.layer: r.rows for r in again.collect()} == {"prata": silver.count(), "ouro": None}
