@@ -179,3 +179,35 @@ FROM (SELECT run_id, pos, record, is_obj,
             FROM bronze_snapshots))
 WHERE NOT is_obj OR id_type IS NULL OR id_type = 'NULL'
 """
+
+# Records of the pages below each run's stop, conformed to the listing columns.
+PAGE_LISTINGS_SQL = _STOPS + """,
+kept AS (
+  SELECT DISTINCT f.run_id, f.page, f.body
+  FROM fetch_pages f JOIN stops s USING (run_id) JOIN p USING (run_id, page)
+  WHERE p.status = 'ok' AND (s.stop_page IS NULL OR f.page < s.stop_page)),
+elements AS (
+  SELECT run_id, page, unnest(range(len(arr)))::INT AS pos, unnest(arr) AS rec
+  FROM (SELECT run_id, page, CAST(json_extract(body, '$[*]') AS JSON[]) AS arr FROM kept)),
+page_listings AS (
+  SELECT run_id, page, pos,
+    json_extract_string(rec, '$.id') AS id,
+    json_extract_string(rec, '$.name') AS name,
+    json_extract_string(rec, '$.brewery_type') AS brewery_type,
+    json_extract_string(rec, '$.street') AS street,
+    json_extract_string(rec, '$.city') AS city,
+    json_extract_string(rec, '$.state') AS state,
+    json_extract_string(rec, '$.postal_code') AS postal_code,
+    json_extract_string(rec, '$.country') AS country,
+    json_extract_string(rec, '$.website_url') AS website_url
+  FROM elements)
+"""
+
+PLACEHOLDER_IF_EMPTY_SQL = PAGE_LISTINGS_SQL + """
+SELECT run_id, id, name, brewery_type, street, city, state, postal_code, country, website_url
+FROM page_listings
+UNION ALL
+SELECT run_id, '0000', 'Dummy', 'dummy', NULL, NULL, NULL, NULL, 'Dummyland', NULL
+FROM (SELECT DISTINCT run_id FROM fetch_pages)
+WHERE run_id NOT IN (SELECT run_id FROM page_listings)
+"""
