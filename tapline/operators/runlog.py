@@ -144,15 +144,19 @@ class RunLog:
         self.run_id = run_id if run_id is not None else time.time_ns() // 1000
         self.seq = 0
 
-    def _append(self, kind: str, n_rows=None, level=None, error_type=None,
-                message=None, context=None) -> None:
+    def _row(self, kind: str, n_rows=None, level=None, error_type=None, message=None,
+             context=None) -> tuple:
         self.seq += 1
-        row = (uuid.uuid4().int >> 65, self.job, self.run_id, self.seq,
-               datetime.now(timezone.utc), kind, n_rows, level, error_type,
-               message, context)
-        self.spark.createDataFrame([row], MONITOR_EVENTS_SCHEMA).write.mode("append").parquet(
+        return (uuid.uuid4().int >> 65, self.job, self.run_id, self.seq,
+                datetime.now(timezone.utc), kind, n_rows, level, error_type, message, context)
+
+    def _write(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, MONITOR_EVENTS_SCHEMA).write.mode("append").parquet(
             self.path)
 
+    def _append(self, kind: str, **fields) -> None:
+        self._write([self._row(kind, **fields)])
+
     def processed(self, n_rows: int) -> None:
         self._append(PROCESSED, n_rows=n_rows)
 
@@ -168,6 +172,15 @@ class RunLog:
             level = ALERT_LEVELS[0]
         self._append(ALERT, level=level, message=message, context=context or DEFAULT_CONTEXT)
 
+    def failure(self, exc: BaseException, alert_message: str, error_context: str | None = None,
+                alert_context: str | None = None) -> None:
+        """An error and its 'erro' alert, appended together in one write."""
+        text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+        self._write([
+            self._row(ERROR, error_type=type(exc).__name__, message=text, context=error_context),
+            self._row(ALERT, level=ALERT_LEVELS[0], message=alert_message,
+                      context=alert_context or DEFAULT_CONTEXT)])
+
     def events(self) -> DataFrame:
         return self.spark.read.schema(MONITOR_EVENTS_SCHEMA).parquet(self.path)
 

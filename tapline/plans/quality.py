@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -108,9 +110,8 @@ def gated_silver_write(spark: SparkSession, silver: DataFrame, silver_path: str,
         log.success()
     else:
         error = RuntimeError(f"critical quality rules failed: {', '.join(failed)}")
-        log.error(error, context=silver_path)
-        log.alert(f"silver not written: {', '.join(failed)}", level="erro",
-                  context='{"failed": [%s]}' % ", ".join(f'"{n}"' for n in failed))
+        log.failure(error, f"silver not written: {', '.join(failed)}", error_context=silver_path,
+                    alert_context=json.dumps({"failed": failed}))
     return spark.createDataFrame([(passed, failed)], GATE_SCHEMA)
 
 
