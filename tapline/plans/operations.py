@@ -26,11 +26,17 @@ def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     log = read_table(spark, tables_dir, "bronze_log").where(F.col("id").isNotNull())
     values = [c for c in LISTING_COLUMNS if c != "id"]
-    per_version = (log.groupBy("id", *values)
-                   .agg(F.min("ingest_ts").alias("first_seen"),
-                        F.max("ingest_ts").alias("last_seen"),
-                        F.count(F.lit(1)).alias("rows"),
-                        F.count_distinct("run_id").alias("runs")))
+    # Two plain aggregations instead of a distinct count: first per run, then
+    # per version, so no row is expanded and both steps combine map-side.
+    per_run = (log.groupBy("id", *values, "run_id")
+               .agg(F.min("ingest_ts").alias("first_seen"),
+                    F.max("ingest_ts").alias("last_seen"),
+                    F.count(F.lit(1)).alias("rows")))
+    per_version = (per_run.groupBy("id", *values)
+                   .agg(F.min("first_seen").alias("first_seen"),
+                        F.max("last_seen").alias("last_seen"),
+                        F.sum("rows").cast("bigint").alias("rows"),
+                        F.count(F.lit(1)).alias("runs")))
     per_id = per_version.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     return per_version.join(per_id, "id").select(
         "id", *values, "first_seen", "last_seen", "rows", "runs", "versions")
