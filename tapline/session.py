@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -77,19 +78,29 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (the page fetcher, the API data
     source, the streaming page release) pickle functions by reference to this
-    package.  The package folder is zipped and added with ``addPyFile``,
-    Spark's own way of distributing code to every executor.
+    package.  The package is zipped in memory, written into the shared
+    checkpoint root through Hadoop's file system, and added with
+    ``addPyFile``, Spark's own way of distributing code to every executor.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tapline-py-"), "tapline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/tapline/pyfiles-{uuid.uuid4().hex[:12]}/tapline.zip"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
