@@ -32,11 +32,16 @@ REQUIRED = ["id", "name", "brewery_type", "country"]
 
 @dataclass(frozen=True)
 class QualityRule:
-    """A named rule; ``violations`` maps the dataset to an aggregate count."""
+    """A named rule; ``violations`` maps the dataset to an aggregate count.
+
+    ``columns`` names the columns the rule reads, so a dataset lacking one is
+    known to fail the rule before Spark is asked to resolve it.
+    """
 
     name: str
     critical: bool
     violations: Callable[[DataFrame], Column]
+    columns: tuple[str, ...] = ()
 
 
 def not_empty_violations(df: DataFrame) -> Column:
@@ -70,9 +75,11 @@ def state_length_predicate() -> Column:
 QUALITY_RULES = [
     QualityRule(NOT_EMPTY, True, not_empty_violations),
     QualityRule(REQUIRED_COLUMNS, True, required_columns_violations),
-    QualityRule(ID_NOT_NULL, True, lambda df: F.count_if(id_null_predicate())),
-    QualityRule(TYPE_DOMAIN, False, lambda df: F.count_if(type_domain_predicate())),
-    QualityRule(STATE_LENGTH, False, lambda df: F.count_if(state_length_predicate())),
+    QualityRule(ID_NOT_NULL, True, lambda df: F.count_if(id_null_predicate()), ("id",)),
+    QualityRule(TYPE_DOMAIN, False, lambda df: F.count_if(type_domain_predicate()),
+                ("brewery_type",)),
+    QualityRule(STATE_LENGTH, False, lambda df: F.count_if(state_length_predicate()),
+                ("country", "state")),
 ]
 
 CRITICAL_RULES = [r.name for r in QUALITY_RULES if r.critical]
@@ -80,6 +87,8 @@ CRITICAL_RULES = [r.name for r in QUALITY_RULES if r.critical]
 
 def _resolve(df: DataFrame, rule: QualityRule) -> Column | None:
     """The rule's aggregate, or None when it cannot be resolved against ``df``."""
+    if any(c not in df.columns for c in rule.columns):
+        return None
     try:
         expr = rule.violations(df)
         df.agg(expr.cast("bigint")).schema
