@@ -6,6 +6,7 @@ still appears in its files, and timestamps keep microseconds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,12 +32,18 @@ def read_json_log(spark: SparkSession, path: str,
 
     With ``schema`` no inference pass is made.  Without it the schema is
     inferred from the files and then fitted to ``target``: known columns in
-    target order and type, a column absent from every file as NULLs.
+    target order and type, a column absent from every file as NULLs.  A log
+    with no rows yet reads as an empty frame of ``target``.
     """
     reader = spark.read.option("timestampFormat", TIMESTAMP_FORMAT)
     if schema is not None:
         return reader.schema(schema).json(path).select(*schema.fieldNames())
-    inferred = reader.option("primitivesAsString", "true").json(path)
+    try:
+        inferred = reader.option("primitivesAsString", "true").json(path)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], target)
     present = set(inferred.columns)
     cols = []
     for field in target.fields:

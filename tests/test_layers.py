@@ -111,3 +111,9 @@ def test_layer_report_artifacts_and_missing_layer(spark, scratch):
     again = jobs.layer_report_job(spark, f"{scratch}/prata", f"{scratch}/no_gold_here",
                                   f"{scratch}/relatorios_2")
     assert {r.layer: r.rows for r in again.collect()} == {"prata": silver.count(), "ouro": None}
+
+
+def test_empty_json_log_reads_as_typed_empty_frame(spark, scratch):
+    os.makedirs(f"{scratch}/log", exist_ok=True)
+    empty = read_json_log(spark, f"{scratch}/log")
+    assert empty.count() == 0 and empty.columns == BRONZE_LOG_SCHEMA.fieldNames()

@@ -240,3 +240,13 @@ def test_api_source_single_record_and_oversized_page(spark, scratch):
     one = (spark.read.format("listings_api").option("url", f"file://{scratch}/one/{{page}}.json")
            .option("pages", 1).load().withColumn("run_id", F.lit(1).cast("bigint")))
     assert json.loads(pages.flatten_pages(one).first().record)["name"] == "Cervejaria A"
+
+
+def test_gated_batch_with_a_cleaning_preset(spark, scratch):
+    from tapline.functions.presets import STANDARDIZE_RULES
+    folder = tables_dir("sf0.001")
+    fp = spark.read.schema(FETCH_PAGES_SCHEMA).parquet(f"{folder}/fetch_pages.parquet")
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{folder}/runs.parquet")
+    jobs.gated_batch_job(spark, fp, runs, scratch, rules=STANDARDIZE_RULES)
+    types = {r.brewery_type for r in spark.read.parquet(f"{scratch}/prata").collect()}
+    assert types <= {"micro", "nano", "regional", "brewpub", "desconhecido"}
