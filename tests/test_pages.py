@@ -211,12 +211,15 @@ def test_gated_batch_outcomes_and_layers(spark, scratch):
         assert records == n
         assert passed == (n > 0 and not has_null_id)
         assert failed == ([] if passed else ["dataset_nao_vazio"] if n == 0 else ["ids_sem_nulos"])
-    events = spark.read.parquet(f"{scratch}/run_events")
-    kinds = {(r.run_id, r.kind) for r in events.collect()}
+    events = spark.read.parquet(f"{scratch}/run_events").collect()
+    kinds = {(r.run_id, r.kind, r.level) for r in events}
+    assert len({r.event_id for r in events}) == len(events)
+    stats = {r.run_id: r.stop_reason for r in extract.extract_run_stats(spark, folder).collect()}
     for run_id, (_, passed, _) in outcomes.items():
-        assert (run_id, "processed") in kinds
-        assert ((run_id, "success") in kinds) == passed
-        assert ((run_id, "alert") in kinds) == (not passed)
+        assert (run_id, "processed", None) in kinds
+        assert ((run_id, "success", None) in kinds) == passed
+        assert ((run_id, "alert", "erro") in kinds) == (not passed)
+        assert ((run_id, "alert", "aviso") in kinds) == (stats[run_id] == "failed")
     silver_runs = {r.run_id for r in spark.read.parquet(f"{scratch}/prata").select("run_id")
                    .distinct().collect()}
     assert silver_runs == {r for r, (n, ok, _) in outcomes.items() if ok}
@@ -250,3 +253,13 @@ def test_gated_batch_with_a_cleaning_preset(spark, scratch):
     jobs.gated_batch_job(spark, fp, runs, scratch, rules=STANDARDIZE_RULES)
     types = {r.brewery_type for r in spark.read.parquet(f"{scratch}/prata").collect()}
     assert types <= {"micro", "nano", "regional", "brewpub", "desconhecido"}
+
+
+def test_gated_batch_can_fail_runs_cut_short(spark, scratch):
+    folder = tables_dir("odd")
+    fp = spark.read.schema(FETCH_PAGES_SCHEMA).parquet(f"{folder}/fetch_pages.parquet")
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{folder}/runs.parquet")
+    out = jobs.gated_batch_job(spark, fp, runs, scratch, on_failed_page="fail").collect()
+    cut = [r for r in out if r.stop_reason == "failed"]
+    assert cut and all(not r.passed and "extracao_interrompida" in r.failed for r in cut)
+    assert all("extracao_interrompida" not in r.failed for r in out if r.stop_reason != "failed")
