@@ -81,3 +81,49 @@ def test_snapshot_collisions_on_built_rows(spark):
     got = [(r.file_name, r.runs, r.records, list(r.run_ids))
            for r in records.name_collisions(df).collect()]
     assert got == [("a.json", 2, 3, [1, 2])]
+
+
+def test_infer_fields_value_kinds(spark):
+    # Records made up for the test: every JSON kind, plus an unreadable line.
+    rows = [
+        ('{"a": 1, "b": 1.0, "c": 1e3, "d": 123456789012345678901234, "e": "x", "f": true,'
+         ' "g": [1], "h": {"k": 1}, "n": null}',),
+        ('{"a": -2, "b": "2", "n": null, "e": null}',),
+        ('{"a": 3',),
+    ]
+    df = spark.createDataFrame(rows, "record string")
+    got = {r.field: (r.records, r.nulls, list(r.kinds)) for r in records.infer_fields(df).collect()}
+    assert got == {
+        "a": (2, 0, ["integer"]), "b": (2, 0, ["number", "string"]), "c": (1, 0, ["number"]),
+        "d": (1, 0, ["integer"]), "e": (2, 1, ["string"]), "f": (1, 0, ["boolean"]),
+        "g": (1, 0, ["array"]), "h": (1, 0, ["object"]), "n": (2, 2, []),
+    }
+
+
+def test_backfill_on_built_snapshots(spark, scratch):
+    from tapline.plans import jobs
+    # Snapshot rows made up for the test.  Run 1 is clean (one row repeated
+    # exactly), run 2 has a record without an id, run 3 only unreadable text.
+    snap = [
+        (1, "a.json", 0, '{"id": "x", "country": "BR", "state": "SP", "brewery_type": "micro"}'),
+        (1, "a.json", 0, '{"id": "x", "country": "BR", "state": "SP", "brewery_type": "micro"}'),
+        (1, "a.json", 1, '{"id": 7, "country": "BR", "state": "SP", "brewery_type": "micro"}'),
+        (1, "a.json", 2, '{"id": "y", "country": "BR"'),
+        (2, "b.json", 0, '{"id": "z", "country": "US", "state": "CA", "brewery_type": "nano"}'),
+        (2, "b.json", 1, '{"name": "no id", "country": "US"}'),
+        (3, "c.json", 0, "<html>"),
+    ]
+    ts = "2024-01-01 00:00:00"
+    df = spark.createDataFrame([(r, f, p, ts, t) for r, f, p, t in snap],
+                               "run_id long, file_name string, pos int, ingest_ts string, "
+                               "record string").selectExpr(
+        "run_id", "file_name", "pos", "cast(ingest_ts as timestamp) as ingest_ts", "record")
+    gold = {(r.country, r.state, r.brewery_type): r["count"]
+            for r in jobs.backfill_job(spark, df, scratch).collect()}
+    assert gold == {("BR", "SP", "micro"): 2}
+    staged = spark.read.parquet(f"{scratch}/staged")
+    quarantined = sorted((r.run_id, r.pos) for r in staged.where("reason = 'unparseable'").collect())
+    assert quarantined == [(1, 2), (3, 0)]
+    events = spark.read.parquet(f"{scratch}/run_events").collect()
+    assert sorted((r.run_id, r.kind) for r in events) == [
+        (2, "alert"), (2, "error"), (3, "alert"), (3, "error")]
