@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tapline.schemas import LISTING_COLUMNS
+from tapline.sources.layers import read_current, write_next_version
 
 # log2 of the number of HLL buckets for approximate distinct counts: about
 # 0.8% relative standard error, and exact while a group is in list mode.
@@ -78,3 +80,18 @@ def merge_latest(current: DataFrame | None, batch: DataFrame,
     rows = batch.select(*cols) if current is None else current.select(*cols).unionByName(
         batch.select(*cols))
     return latest_per_id(rows, columns)
+
+
+def merge_into(spark: SparkSession, path: str, batch: DataFrame,
+               columns: Sequence[str] = LISTING_COLUMNS) -> int:
+    """Upsert ``batch`` into the latest-version table at ``path``; returns the new version.
+
+    The current version and the batch are merged with ``merge_latest`` and
+    written as the table's next version, so re-applying an older batch
+    yields the same rows and readers never see a half-written table.
+    """
+    schema = StructType([*[StructField(c, StringType(), True) for c in columns],
+                         StructField("run_id", LongType(), True),
+                         StructField("ingest_ts", TimestampType(), True)])
+    current = read_current(spark, path, schema)
+    return write_next_version(merge_latest(current, batch, columns), path)

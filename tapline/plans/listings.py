@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from tapline.operators import listings
 from tapline.schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from tapline.session import workspace
-from tapline.sources.layers import overwrite_parquet, scan_layer
+from tapline.sources.layers import read_current
 from tapline.sources.tables import read_table
 
 LATEST_SCHEMA = StructType([*LISTING_SCHEMA.fields, StructField("run_id", LongType(), True),
@@ -36,11 +36,14 @@ def approx_distinct_listings_by_country(spark: SparkSession, tables_dir: str) ->
 
 def latest_listing_per_id(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Merge the whole bronze log into a table keyed by id, newest version kept."""
+    """Merge the whole bronze log into a table keyed by id, newest version kept.
+
+    The table is versioned: the merge writes its next version, read back here.
+    """
     path = f"{out_dir or workspace(spark, 'current')}/listings"
     batch = _log(spark, tables_dir).select(*LISTING_COLUMNS, "run_id", "ingest_ts")
-    overwrite_parquet(listings.merge_latest(None, batch), path)
-    return scan_layer(spark, path, LATEST_SCHEMA).df
+    listings.merge_into(spark, path, batch)
+    return read_current(spark, path, LATEST_SCHEMA)
 
 
 DUPLICATE_LISTING_IDS_SQL = """

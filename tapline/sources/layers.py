@@ -128,3 +128,54 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV written by ``export_csv``: NULL and the empty string stay apart."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
             .option("nullValue", CSV_READ_NULL).option("multiLine", "true").csv(path))
+
+
+# Versioned tables: every rewrite goes to the next ``v=<n>`` folder and readers
+# take the highest committed one, so a table can be rebuilt from itself
+# without overwriting the files it reads, and a failed rewrite leaves the
+# previous version current.  Old versions are kept.
+
+VERSION_PREFIX = "v="
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """(version, committed) for every version folder under ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[2:].isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found.append((int(name[2:]), fs.exists(marker)))
+    return found
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version of the table at ``path``; None before the first."""
+    committed = [v for v, ok in _versions(spark, path) if ok]
+    return max(committed) if committed else None
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The current version of a versioned table, or None when it has none yet."""
+    version = current_version(spark, path)
+    if version is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/{VERSION_PREFIX}{version}")
+
+
+def write_next_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of the table at ``path``; returns its number.
+
+    The number follows every existing folder, committed or not, so a version
+    left by a failed write is never reused or removed.
+    """
+    existing = [v for v, _ in _versions(df.sparkSession, path)]
+    version = max(existing, default=0) + 1
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .parquet(f"{path}/{VERSION_PREFIX}{version}"))
+    return version

@@ -74,3 +74,23 @@ def test_preview_order(spark):
     expected = duck(folder).execute(report_jobs.PREVIEW_ROWS_SQL).fetchall()
     assert [(r.ingest_ts, r.run_id) for r in got] == [
         (e[-1].replace(tzinfo=None), e[-2]) for e in expected]
+
+
+def test_merge_into_versioned_table(spark, scratch):
+    from tapline.plans.listings import LATEST_SCHEMA
+    from tapline.sources.layers import current_version, read_current
+    log = spark.read.parquet(f"{tables_dir('odd')}/bronze_log.parquet").select(
+        *LISTING_COLUMNS, "run_id", "ingest_ts")
+    cut = log.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    old, new = log.where(F.col("run_id") <= cut), log.where(F.col("run_id") > cut)
+    path = f"{scratch}/current"
+    assert read_current(spark, path, LATEST_SCHEMA) is None
+    assert listings.merge_into(spark, path, new) == 1
+    assert listings.merge_into(spark, path, old) == 2
+    merged = read_current(spark, path, LATEST_SCHEMA)
+    keys = ["id", "run_id", "ingest_ts"]
+    assert bag(merged.select(keys).collect()) == bag(
+        listings.latest_per_id(log).select(keys).collect())
+    assert listings.merge_into(spark, path, old) == 3
+    assert bag(read_current(spark, path, LATEST_SCHEMA).collect()) == bag(merged.collect())
+    assert current_version(spark, path) == 3
