@@ -86,3 +86,21 @@ def test_page_stream_releases_each_record_once(spark, scratch):
 
     got = canonical(page_streams.read_records(spark, f"{scratch}/records"))
     assert got == canonical(extract.flatten_pages(spark, folder))
+
+
+def test_changelog_compaction_keeps_results(spark, scratch):
+    from tapline.schemas import GOLD_KEYS, GOLD_SCHEMA
+    from tapline.streaming.common import compact_changelog
+    log = read_table(spark, tables_dir("odd"), "bronze_log")
+    source = f"{scratch}/source"
+    for step in feed(log, source, 3, seed=5):
+        run_available(streams.start_gold_stream(spark, source, f"{scratch}/gold",
+                                                f"{scratch}/ck", max_files_per_trigger=1))
+        if step == 1:
+            assert compact_changelog(spark, f"{scratch}/gold", GOLD_SCHEMA, GOLD_KEYS) is not None
+    expected = gold_counts(cleaning.clean_silver(log.select(*LISTING_COLUMNS)))
+    assert bag(streams.read_stream_gold(spark, f"{scratch}/gold").collect()) == bag(
+        expected.collect())
+    compact_changelog(spark, f"{scratch}/gold", GOLD_SCHEMA, GOLD_KEYS)
+    assert bag(streams.read_stream_gold(spark, f"{scratch}/gold").collect()) == bag(
+        expected.collect())
