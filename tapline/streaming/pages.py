@@ -55,17 +55,21 @@ RECORD_SCHEMA = StructType([
 
 def release_pages(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Release the pages of one run that are now known to lie below its stop."""
+    """Release the pages of one run that are now known to lie below its stop.
+
+    Spark hands a run's rows over in bounded Arrow chunks; pages are released
+    after every chunk, so at most one chunk plus the pages waiting on a gap
+    are held in memory, however many pages the run has.
+    """
     run_id = key[0]
     if state.exists:
         next_page, stopped, ahead_text = state.get
         ahead = {int(k): v for k, v in json.loads(ahead_text).items()}
     else:
         next_page, stopped, ahead = 1, False, {}
-    cap = None
     for pdf in batches:
-        if cap is None and len(pdf) and pd.notna(pdf["page_cap"].iloc[0]):
-            cap = int(pdf["page_cap"].iloc[0])
+        cap = pdf["page_cap"].iloc[0] if len(pdf) else None
+        cap = int(cap) if cap is not None and pd.notna(cap) else None
         if stopped:
             continue
         for page, n, body in zip(pdf["page"], pdf["n_records"], pdf["body"]):
@@ -73,23 +77,23 @@ def release_pages(key: tuple, batches: Iterator[pd.DataFrame],
             if page >= next_page and page not in ahead:
                 healthy = pd.notna(n) and int(n) > 0
                 ahead[page] = body if healthy else None
-    out_pages, out_bodies = [], []
-    while not stopped and next_page in ahead:
-        body = ahead.pop(next_page)
-        if body is None:
+        out_pages, out_bodies = [], []
+        while not stopped and next_page in ahead:
+            body = ahead.pop(next_page)
+            if body is None:
+                stopped = True
+                break
+            out_pages.append(next_page)
+            out_bodies.append(body)
+            next_page += 1
+        if cap is not None and next_page > cap:
             stopped = True
-            break
-        out_pages.append(next_page)
-        out_bodies.append(body)
-        next_page += 1
-    if cap is not None and next_page > cap:
-        stopped = True
-    if stopped:
-        ahead = {}
+        if stopped:
+            ahead = {}
+        if out_pages:
+            yield pd.DataFrame({"run_id": [run_id] * len(out_pages), "page": out_pages,
+                                "body": out_bodies})
     state.update((next_page, stopped, json.dumps(ahead)))
-    if out_pages:
-        yield pd.DataFrame({"run_id": [run_id] * len(out_pages), "page": out_pages,
-                            "body": out_bodies})
 
 
 def released_records(pages: DataFrame, runs: DataFrame) -> DataFrame:

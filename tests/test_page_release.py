@@ -66,3 +66,12 @@ def test_run_is_complete_at_its_cap():
     state = FakeState()
     assert released(state, [(1, body(1)), (2, body(1))], cap=2) == [1, 2]
     assert state.get[1] is True and json.loads(state.get[2]) == {}
+
+
+def test_release_across_chunks_of_one_call():
+    state = FakeState()
+    chunks = [batch(7, [(2, body(1)), (4, body(1))], None), batch(7, [(1, body(2))], None),
+              batch(7, [(3, body(1))], None)]
+    out = list(release_pages((7,), iter(chunks), state))
+    assert [list(df["page"]) for df in out] == [[1, 2], [3, 4]]
+    assert state.get[0] == 5 and json.loads(state.get[2]) == {}
