@@ -52,6 +52,28 @@ def sequential_extract(page_rows, caps):
     return sorted(out)
 
 
+def contract_extract(page_rows, caps):
+    """Records of pages below the lowest failed, empty or missing page, stated literally.
+
+    A page missing from 1..page_cap counts as failed; a run without a cap
+    uses its highest logged page.
+    """
+    by_run = {}
+    for run_id, page, status, error, body in page_rows:
+        by_run.setdefault(run_id, {})[page] = (status, error, body)
+    out = []
+    for run_id, logged in by_run.items():
+        cap = caps.get(run_id) or max(logged)
+        bad = {p for p, v in logged.items() if page_records(*v) is None}
+        bad |= {p for p in range(1, cap + 1) if p not in logged}
+        stop = min(bad) if bad else None
+        for page in sorted(logged):
+            if stop is None or page < stop:
+                out.extend((run_id, page, pos, json.dumps(r, sort_keys=True))
+                           for pos, r in enumerate(page_records(*logged[page])))
+    return sorted(out)
+
+
 def canonical(rows):
     return sorted((r.run_id, r.page, r.pos, json.dumps(json.loads(r.record), sort_keys=True))
                   for r in rows)
@@ -69,8 +91,8 @@ def test_flatten_matches_sequential_reading(spark):
     for name in ("sf0.01", "odd"):
         folder = tables_dir(name)
         rows, caps = load_pages(folder)
-        assert canonical(extract.flatten_pages(spark, folder).collect()) == sequential_extract(
-            rows, caps)
+        got = canonical(extract.flatten_pages(spark, folder).collect())
+        assert got == sequential_extract(rows, caps) == contract_extract(rows, caps)
 
 
 def test_run_stats_match_sequential_reading(spark):
@@ -263,3 +285,66 @@ def test_gated_batch_can_fail_runs_cut_short(spark, scratch):
     cut = [r for r in out if r.stop_reason == "failed"]
     assert cut and all(not r.passed and "extracao_interrompida" in r.failed for r in cut)
     assert all("extracao_interrompida" not in r.failed for r in out if r.stop_reason != "failed")
+
+
+PAGE_KIND = ["ok", "ok", "ok", "short", "empty", "http_error", "transport", "object", "truncated"]
+
+
+def page_row(run_id, page, kind):
+    if kind == "ok":
+        return (run_id, page, 200, None, body(range(page * 10, page * 10 + 3)))
+    if kind == "short":
+        return (run_id, page, 200, None, body([page]))
+    if kind == "empty":
+        return (run_id, page, 200, None, "[]")
+    if kind == "http_error":
+        return (run_id, page, 503, "503 Server Error", None)
+    if kind == "transport":
+        return (run_id, page, None, "Read timed out", None)
+    if kind == "object":
+        return (run_id, page, 200, None, '{"message": "rate limited"}')
+    return (run_id, page, 200, None, body([page])[:-3])
+
+
+def test_extraction_matches_the_stop_rule_on_random_logs(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    run = st.tuples(st.integers(min_value=1, max_value=6),
+                    st.lists(st.tuples(st.integers(min_value=1, max_value=7),
+                                       st.sampled_from(PAGE_KIND), st.booleans()),
+                             max_size=8))
+
+    @settings(max_examples=30, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(runs_spec=st.lists(run, min_size=1, max_size=4))
+    def check(runs_spec):
+        rows, caps, seen = [], {}, set()
+        for run_id, (cap, pages_spec) in enumerate(runs_spec, start=1):
+            caps[run_id] = cap
+            for page, kind, repeat in pages_spec:
+                if (run_id, page) in seen:
+                    continue
+                seen.add((run_id, page))
+                row = page_row(run_id, page, kind)
+                rows += [row, row] if repeat else [row]
+        if not rows:
+            return
+        pages_df, runs_df = built_pages(spark, rows, caps)
+        got = canonical(pages.flatten_pages(pages_df, runs_df).collect())
+        assert got == contract_extract(rows, caps)
+        counts = {}
+        for run_id, *_ in got:
+            counts[run_id] = counts.get(run_id, 0) + 1
+        stats = {r.run_id: r.records for r in pages.extract_run_stats(pages_df, runs_df).collect()}
+        assert {k: v for k, v in stats.items() if v} == counts
+
+    check()
+
+
+def test_page_beyond_the_cap_is_kept_when_nothing_fails(spark):
+    rows = [(1, 1, 200, None, body([1])), (1, 2, 200, None, body([2])),
+            (1, 4, 200, None, body([4]))]
+    pages_df, runs_df = built_pages(spark, rows, {1: 2})
+    got = sorted(r.page for r in pages.flatten_pages(pages_df, runs_df).collect())
+    assert got == [1, 2, 4] == sorted(p for _, p, _, _ in contract_extract(rows, {1: 2}))
