@@ -48,6 +48,7 @@ JOBS = {
         jobs.notebook_bronze_to_silver, jobs.daily_extract_standardize, jobs.layer_report,
         jobs.snapshot_backfill, jobs.gated_batch,
         operations.listing_versions, operations.retry_outcomes, operations.page_failure_rates,
+        operations.listing_history,
         streams.bronze_log_stream_to_silver, streams.gold_counts_stream,
         streams.run_summary_stream, streams.alert_feed_stream,
         page_streams.page_stream_flatten,

@@ -94,3 +94,34 @@ def test_merge_into_versioned_table(spark, scratch):
     assert listings.merge_into(spark, path, old) == 3
     assert bag(read_current(spark, path, LATEST_SCHEMA).collect()) == bag(merged.collect())
     assert current_version(spark, path) == 3
+
+
+def test_listing_history_matches_ordered_reading(spark):
+    import datetime
+
+    from tapline.plans import operations
+    folder = tables_dir("odd")
+    values = [c for c in LISTING_COLUMNS if c != "id"]
+    rows = duck(folder).execute(
+        f"SELECT DISTINCT id, ingest_ts, run_id, {', '.join(values)} FROM bronze_log "
+        f"WHERE id IS NOT NULL").fetchall()
+
+    def order(r):
+        ts = r[1].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (ts, r[2], tuple((v is not None, v or "") for v in r[3:]))
+
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r[0], []).append(r)
+    expected = []
+    for listing_id, versions in by_id.items():
+        versions.sort(key=order)
+        starts, previous = [], None
+        for r in versions:
+            if previous is None or tuple(r[3:]) != previous:
+                starts.append(r)
+            previous = tuple(r[3:])
+        for i, r in enumerate(starts):
+            valid_to = order(starts[i + 1])[0] if i + 1 < len(starts) else None
+            expected.append((listing_id, *r[3:], order(r)[0], valid_to, r[2], valid_to is None))
+    assert bag(operations.listing_history(spark, folder).collect()) == bag(expected)
