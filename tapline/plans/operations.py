@@ -1,4 +1,4 @@
-"""Operational views: listing versions, scheduled retries and page failure rates."""
+"""Operational views: listing versions and history, scheduled retries, page failure rates."""
 
 from __future__ import annotations
 
