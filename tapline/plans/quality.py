@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tapline.functions.jsontext import record_fields
 from tapline.operators import cleaning, quality
 from tapline.operators.quality import (
     ID_NOT_NULL, NOT_EMPTY, QUALITY_RULES, REQUIRED, REQUIRED_COLUMNS, STATE_LENGTH, TYPE_DOMAIN,
+    QualityRule,
 )
 from tapline.operators.runlog import RunLog
 from tapline.plans.cleaning import STANDARDIZE_LISTINGS_SQL
@@ -76,35 +78,39 @@ def quality_report_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   group_by=["run_id"])
 
 
-def evaluate_gate(df: DataFrame) -> tuple[bool, list[str]]:
+def evaluate_gate(df: DataFrame, rules: Sequence[QualityRule] = QUALITY_RULES
+                  ) -> tuple[bool, list[str]]:
     """Run the fused report and gate; on a run-time failure, evaluate rule by rule.
 
     A rule that still fails on its own counts as failed, so one broken rule
     never hides the outcome of the others.
     """
+    critical = [r.name for r in rules if r.critical]
     try:
-        row = quality.gate(quality.quality_report(df)).first()
+        row = quality.gate(quality.quality_report(df, rules), critical).first()
         return bool(row["passed"]), list(row["failed"])
     except Exception:
-        outcomes = []
-        for rule in QUALITY_RULES:
+        failed = []
+        for rule in rules:
             try:
-                outcomes.append((rule.name, quality.single_rule(df, rule).first()["passed"]))
+                ok = quality.single_rule(df, rule).first()["passed"]
             except Exception:
-                outcomes.append((rule.name, False))
-        failed = sorted(n for n, ok in outcomes if not ok and _RULES[n].critical)
-        return not failed, failed
+                ok = False
+            if rule.critical and not ok:
+                failed.append(rule.name)
+        return not failed, sorted(failed)
 
 
 def gated_silver_write(spark: SparkSession, silver: DataFrame, silver_path: str,
-                       log_path: str, job: str = "quality_gate") -> DataFrame:
+                       log_path: str, job: str = "quality_gate",
+                       rules: Sequence[QualityRule] = QUALITY_RULES) -> DataFrame:
     """Write silver only when the critical rules pass; log the outcome.
 
     On failure nothing is written, and an error and an alert are appended to
     the run log at ``log_path``.  Returns the one-row gate result.
     """
     log = RunLog(spark, log_path, job)
-    passed, failed = evaluate_gate(silver)
+    passed, failed = evaluate_gate(silver, rules)
     if passed:
         overwrite_parquet(silver, silver_path)
         log.success()

@@ -123,3 +123,16 @@ def test_per_run_gate_on_raw_records(spark):
         3: (False, ["campos_obrigatorios", "dataset_nao_vazio"]),
         4: (False, ["campos_obrigatorios"]),
     }
+
+
+def test_gate_survives_a_rule_that_fails_at_run_time(spark):
+    from tapline.operators.quality import QUALITY_RULES, QualityRule
+    # A made-up custom rule: casting a listing name to a number fails at run
+    # time under ANSI mode, after the fused report has been planned.
+    broken = QualityRule("nomes_numericos", True,
+                         lambda df: F.sum(F.col("name").cast("int")), ("name",))
+    df = spark.createDataFrame(QUALITY_INPUT, QUALITY_SCHEMA)
+    assert quality_jobs.evaluate_gate(df, [*QUALITY_RULES, broken]) == (False, ["nomes_numericos"])
+    null_id = spark.createDataFrame([(None, "x", "micro", "US", "CA")], QUALITY_SCHEMA)
+    assert quality_jobs.evaluate_gate(null_id, [*QUALITY_RULES, broken]) == (
+        False, ["ids_sem_nulos", "nomes_numericos"])
