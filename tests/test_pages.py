@@ -348,3 +348,18 @@ def test_page_beyond_the_cap_is_kept_when_nothing_fails(spark):
     pages_df, runs_df = built_pages(spark, rows, {1: 2})
     got = sorted(r.page for r in pages.flatten_pages(pages_df, runs_df).collect())
     assert got == [1, 2, 4] == sorted(p for _, p, _, _ in contract_extract(rows, {1: 2}))
+
+
+def test_landed_lines_keep_every_key(spark, scratch):
+    import glob
+    # Page bodies made up for the test, with extra keys the listing schema lacks.
+    rows = [(5, 1, 200, None, json.dumps([{"id": "a", "tags": ["x"], "social": {"k": 1}},
+                                          {"id": "b", "updated_at": "2024-01-01"}]))]
+    pages_df, runs_df = built_pages(spark, rows, {5: 1})
+    records = pages.flatten_pages(pages_df, runs_df).withColumn("ingest", F.lit("20240101_000000"))
+    write_snapshots(records, f"{scratch}/snap")
+    files = glob.glob(f"{scratch}/snap/run_id=5/ingest=20240101_000000/*.txt")
+    lines = [json.loads(line) for f in files for line in open(f, encoding="utf-8")]
+    assert sorted((d["page"], d["pos"], d["record"]["id"]) for d in lines) == [(1, 0, "a"),
+                                                                              (1, 1, "b")]
+    assert {k for d in lines for k in d["record"]} == {"id", "tags", "social", "updated_at"}
