@@ -32,7 +32,9 @@ from tapline.session import ship_package
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
-MAX_WORDS = 600_000
+#: Encoded words remembered per Python worker, some 100 MB, and texts encoded at a time.
+MAX_WORDS = 400_000
+TEXTS = 500
 #: The rank of a merge that never happens.
 LATE = np.int64(1) << 40
 
@@ -71,7 +73,7 @@ class PieceCoder:
         order = np.argsort(hashes)
         self.keys, self.key_ids = hashes[order], np.array(plain, np.int64)[order]
         self.merges(plain, library)
-        self.cache: dict[str, np.ndarray] = {}
+        self.cache: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     @staticmethod
     def hash(text: str) -> np.uint64:
@@ -136,8 +138,8 @@ class PieceCoder:
             rows, a, b, a_until, b_until = rows[go], a[go], b[go], a_until[go], b_until[go]
         return result
 
-    def viterbi(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of words of one length, all of known characters."""
+    def viterbi(self, words: list[str]) -> list[bytes]:
+        """Piece ids, as 32-bit numbers, of words of one length, all of known characters."""
         n, length = len(words), len(words[0])
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, length)
         hashes = np.zeros((length + 1, n), np.uint64)
@@ -167,8 +169,9 @@ class PieceCoder:
             rows = rows[ends[rows] > 0]
         rows = np.concatenate([r for r, _ in found[::-1]])
         ids = np.concatenate([p for _, p in found[::-1]]).astype(np.int32)
-        order = np.argsort(rows, kind="stable")
-        return np.split(ids[order], np.cumsum(np.bincount(rows, minlength=n))[:-1])
+        data = ids[np.argsort(rows, kind="stable")].tobytes()
+        stops = (4 * np.cumsum(np.bincount(rows, minlength=n))).tolist()
+        return [data[a:b] for a, b in zip([0, *stops], stops)]
 
     def learn(self, words: set[str]) -> None:
         """Encode new words into the cache: blanks, known stretches, byte pieces."""
@@ -189,7 +192,7 @@ class PieceCoder:
             else:
                 for c in text:
                     if c not in self.known:
-                        row.append(self.byte_ids[list(c.encode("utf-8", "replace"))])
+                        row.append(self.byte_ids[list(c.encode("utf-8", "replace"))].tobytes())
                     elif isinstance(row[-1], str):
                         row[-1] += c
                     else:
@@ -197,30 +200,32 @@ class PieceCoder:
             for part in row:
                 if isinstance(part, str) and part:
                     stretches.setdefault(len(part), {})[part] = None
-        coded: dict[str, np.ndarray] = {}
+        coded: dict[str, bytes] = {}
         for length, group in stretches.items():
             texts, step = list(group), max(1, 2_000_000 // (length * self.longest))
             for i in range(0, len(texts), step):
                 coded.update(zip(texts[i:i + step], self.viterbi(texts[i:i + step])))
         self.cache.update((word, coded[text]) for word, text in whole_words.items())
+        blank = np.int32(self.blanks[1]).tobytes()
         for word, (blanks, *row) in parts.items():
-            ids = [coded[p] if isinstance(p, str) else p for p in row if len(p)]
-            if blanks and len(ids) and ids[0][0] == self.blanks[1]:
-                blanks, ids[0] = blanks + 1, ids[0][1:]  # a lone blank joins those before it
+            ids = b"".join([coded[p] if isinstance(p, str) else p for p in row if p])
+            if blanks and ids[:4] == blank:
+                blanks, ids = blanks + 1, ids[4:]  # a lone blank joins those before it
             whole, rest = divmod(blanks, max(self.blanks))
             run = [self.blanks[max(self.blanks)]] * whole + ([self.blanks[rest]] if rest else [])
-            self.cache[word] = np.concatenate([np.array(run, np.int32), *ids]).astype(np.int32)
+            self.cache[word] = np.array(run, np.int32).tobytes() + ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
+        if len(texts) > TEXTS:
+            return [ids for i in range(0, len(texts), TEXTS) for ids in self.encode(texts[i:i + TEXTS])]
         split = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         if len(self.cache) > MAX_WORDS:
             self.cache.clear()
         if new := {w for words in split for w in words} - self.cache.keys():
             self.learn(new)
         get = self.cache.__getitem__
-        empty = np.zeros(0, np.int32)
-        return [np.concatenate(list(map(get, words))) if words else empty for words in split]
+        return [np.frombuffer(b"".join(map(get, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids: the reverse of encode."""

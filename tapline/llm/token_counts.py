@@ -36,9 +36,9 @@ PIECES = regex.compile(
 #: A piece never continues from other text into white space, so these runs are encoded apart.
 RUNS = regex.compile(r"\s*[^\s]+|\s+")
 CHUNK = 1 << 16
-#: Compiled states and remembered runs per Python worker, about 400 MB together.
-MAX_STATES = 300_000
-MAX_RUNS = 800_000
+#: Compiled states and remembered runs per Python worker, about 200 MB together.
+MAX_STATES = 200_000
+MAX_RUNS = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
