@@ -23,9 +23,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from tapline.llm.common import corpus_table
 from tapline.session import ship_package
@@ -262,17 +263,23 @@ def with_pieces(df: DataFrame, model: str, text: str = "text") -> DataFrame:
     with open(model, "rb") as file:
         data = df.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("pieces array<int>, decoded boolean")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = [c for c in df.columns if c not in ("pieces", "decoded")]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = coder(data.value)
-        for texts in batches:
-            texts = [t or "" for t in texts]
-            ids = pieces.encode(texts)
-            yield pd.DataFrame({"pieces": ids, "decoded": [
-                pieces.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]})
-
-    coded = df.withColumn("pieces", code(F.col(text)))
-    return coded.withColumns({"decoded": F.col("pieces.decoded"), "pieces": F.col("pieces.pieces")})
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS):  # small steps bound the memory of long texts
+                part = batch.slice(i, TEXTS)
+                texts = [t or "" for t in part[text].to_pylist()]
+                ids = pieces.encode(texts)
+                stops = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                whole = [pieces.decode(x) == t.replace(SPACE, " ") for x, t in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.ListArray.from_arrays(
+                    stops, np.concatenate(ids)), pa.array(whole)], [*kept, "pieces", "decoded"])
+
+    schema = df.select(*(F.col(f"`{c}`") for c in kept)).schema.add(
+        "pieces", ArrayType(IntegerType())).add("decoded", BooleanType())
+    return df.mapInArrow(code, schema)
 
 
 def piece_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
