@@ -18,21 +18,23 @@ PAGE_EMPTY = "empty"
 PAGE_FAILED = "failed"
 
 
-# Whitespace JSON allows around a value.
-JSON_WHITESPACE = " \t\n\r"
+# Rejects quotes and numbers that Spark reads by default but JSON doesn't have.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ends_with(text: Column, closing: str) -> Column:
-    """Whether ``text`` ends with ``closing`` once trailing JSON whitespace is cut.
+def strict_value(text: Column, schema: str) -> Column:
+    """The JSON value ``text`` holds, as ``schema``; NULL unless it is exactly one such value.
 
-    Spark's JSON functions stop after the first complete value and ignore
-    what follows, so this rejects text such as ``[1, 2] junk``.
+    Spark's JSON functions ignore what follows the first complete value.  Inside
+    an added pair of brackets anything that follows breaks the array or adds an
+    element, so text such as ``[1, 2] junk`` or ``{} {}`` is rejected.
     """
-    return F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(closing))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def page_length(http_status="http_status", error="error", body="body") -> Column:
@@ -43,8 +45,9 @@ def page_length(http_status="http_status", error="error", body="body") -> Column
     object, HTML, truncated or empty text).
     """
     status, err, text = _col(http_status), _col(error), _col(body)
-    healthy = status.between(200, 299) & err.isNull() & ends_with(text, "]")
-    return F.when(healthy, F.json_array_length(text))
+    healthy = status.between(200, 299) & err.isNull()
+    elements = strict_value(text, "array<string>")
+    return F.when(healthy & elements.isNotNull(), F.size(elements))
 
 
 def page_status(length: Column) -> Column:
@@ -55,8 +58,14 @@ def page_status(length: Column) -> Column:
 
 
 def page_elements(body="body") -> Column:
-    """The elements of a JSON array body, each re-serialized as JSON text."""
-    return F.from_json(_col(body), "array<string>")
+    """The elements of a JSON array body, each as JSON text.
+
+    Variants keep quotes, nulls and all digits of decimals.  They don't take an
+    object that repeats a key; a body with one is read as text instead.
+    """
+    values = F.from_json(_col(body), "array<variant>", STRICT)
+    return F.coalesce(F.transform(values, lambda v: F.coalesce(F.to_json(v), F.lit("null"))),
+                      F.from_json(_col(body), "array<string>", STRICT))
 
 
 def record_fields(record="record") -> Column:
@@ -65,8 +74,7 @@ def record_fields(record="record") -> Column:
     String values are decoded, numbers, booleans and nested values keep their
     JSON text, and JSON null becomes a NULL map value.
     """
-    text = _col(record)
-    return F.when(ends_with(text, "}"), F.from_json(text, "map<string,string>"))
+    return strict_value(_col(record), "map<string,string>")
 
 
 def conformed(fields: Column, columns: Sequence[str]) -> list[Column]:

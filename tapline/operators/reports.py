@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +49,15 @@ def preview(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, repeatable per seed.
 
-    Each row gets a pseudo-random key hashed from the seed and its values,
-    and the ``n`` smallest keys are kept by a top-k.  The draw therefore does
-    not depend on partitioning or file order.  Identical rows share a key, so
-    a repeated row appears at most as often as it occurs.
+    Each row gets a pseudo-random key of its own, and the ``n`` smallest keys are
+    kept by a top-k.  For rows of a table the key is hashed from the seed and the
+    row's place in its file, so the draw does not depend on partitioning; other
+    rows get Spark's seeded random numbers.
     """
-    cols = [F.col(c) for c in df.columns]
-    key = F.xxhash64(F.lit(seed), *cols)
-    return (df.withColumn("_draw", key)
-            .orderBy(F.col("_draw"), *[c.asc_nulls_first() for c in cols])
-            .limit(n)
-            .drop("_draw"))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    try:
+        keyed = df.withColumn("_draw", place)
+        keyed.schema  # resolves the columns, which only table scans have
+    except AnalysisException:
+        keyed = df.withColumn("_draw", F.rand(seed))
+    return keyed.orderBy("_draw").limit(n).drop("_draw")

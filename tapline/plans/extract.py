@@ -67,6 +67,10 @@ def infer_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_ops.infer_fields(read_table(spark, tables_dir, "bronze_snapshots"))
 
 
+QUARANTINE_SCHEMA = ", ".join(["run_id bigint, pos int, record string", *(
+    f"{c} string" for c in LISTING_COLUMNS), "reason string"])
+
+
 def split_quarantine(records: DataFrame, path: str, keep=("run_id", "pos")) -> None:
     """Write records once, partitioned by their quarantine reason.
 
@@ -90,7 +94,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str,
     """Set aside unparseable records and records without an id, with the reason."""
     path = f"{out_dir or workspace(spark, 'quarantine')}/records"
     split_quarantine(read_table(spark, tables_dir, "bronze_snapshots"), path)
-    staged = spark.read.parquet(path)
+    staged = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
     return (staged.where(F.col("reason") != record_ops.PASSED)
             .select("run_id", "pos", "reason", "record"))
 

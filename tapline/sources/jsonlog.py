@@ -32,8 +32,8 @@ def read_json_log(spark: SparkSession, path: str,
 
     With ``schema`` no inference pass is made.  Without it the schema is
     inferred from the files and then fitted to ``target``: known columns in
-    target order and type, a column absent from every file as NULLs.  A log
-    with no rows yet reads as an empty frame of ``target``.
+    target order and type, a column absent from every file as NULLs, then any
+    further columns as text.  A log with no rows yet reads as an empty frame of ``target``.
     """
     reader = spark.read.option("timestampFormat", TIMESTAMP_FORMAT)
     if schema is not None:
@@ -54,4 +54,5 @@ def read_json_log(spark: SparkSession, path: str,
             cols.append(value.cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return inferred.select(*cols)
+    further = [F.col(f"`{c}`") for c in inferred.columns if c not in target.fieldNames()]
+    return inferred.select(*cols, *further)

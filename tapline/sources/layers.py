@@ -102,19 +102,21 @@ def export_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> st
 
     Only for small results: they are coalesced to a single task so that the
     file comes out whole, then moved to its final name.  An existing file of
-    that name is an error; the staging folder is this call's own and removed.
+    that name is replaced; the staging folder is this call's own and removed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
     fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        raise FileExistsError(target.toString())
     staging = f"{folder.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], target)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(
+        parts[0], target, options)
     fs.delete(src_dir, True)
     return target.toString()
 

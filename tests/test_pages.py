@@ -6,6 +6,7 @@ import json
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tapline.plans import extract, jobs
@@ -197,14 +198,30 @@ def test_fetch_reports_errors_as_rows(scratch):
     assert status is None and error and text is None
 
 
-def test_api_source_pagination(spark, scratch):
-    write_api_files(scratch, {1: body(range(0, 20)), 2: body(range(20, 40)), 3: "[]"})
+def test_api_source_reads_every_page_asked_for(spark, scratch):
+    """Pages of uneven size around a hole: rows for all five, records up to the hole."""
+    sizes = {1: 4, 2: 9, 3: 1, 5: 6}
+    write_api_files(scratch, {page: body(range(100 * page, 100 * page + n)) for page, n in sizes.items()})
     register_api_source(spark)
-    api = (spark.read.format("listings_api").option("url", f"file://{scratch}/{{page}}.json")
-           .option("pages", 3).option("pages_per_partition", 2).load())
-    assert api.count() == 3
-    log = api.withColumn("run_id", F.lit(1).cast("bigint"))
-    assert pages.flatten_pages(log).count() == 40
+    source = spark.read.format("listings_api").option("url", f"file://{scratch}/{{page}}.json")
+    log = source.option("pages", 5).option("pages_per_partition", 2).load().withColumn(
+        "run_id", F.lit(8).cast("bigint"))
+    assert {r.page: r.body is not None for r in log.collect()} == {p: p != 4 for p in range(1, 6)}
+    got = pages.flatten_pages(log).groupBy("page").count().collect()
+    assert {r.page: r["count"] for r in got} == {1: 4, 2: 9, 3: 1}
+    with pytest.raises(Exception, match="needs the option pages"):
+        spark.read.format("listings_api").option("url", "file:///none").load().collect()
+
+
+def test_bodies_must_be_one_json_array_and_keep_their_values(spark):
+    texts = ['[1] [2]', "[{'id': 'q'}]", '[1], [2]', '[{"x": 1.2345678901234567890123}, "txt", null]',
+             '[{"a": 1, "a": 2}]']
+    log = spark.createDataFrame([(i, 1, 200, None, t) for i, t in enumerate(texts)],
+                                "run_id long, page int, http_status int, error string, body string")
+    found = {}
+    for r in pages.flatten_pages(log).orderBy("run_id", "pos").collect():
+        found.setdefault(r.run_id, []).append(r.record)
+    assert found == {3: ['{"x":1.2345678901234567890123}', '"txt"', "null"], 4: ['{"a":1,"a":2}']}
 
 
 def test_fetch_requests_per_run(spark, scratch):
@@ -249,22 +266,22 @@ def test_gated_batch_outcomes_and_layers(spark, scratch):
     assert gold_total == sum(n for n, ok, _ in outcomes.values() if ok)
 
 
-def test_api_source_single_record_and_oversized_page(spark, scratch):
-    # Responses made up for the test: one record on page 1; two records on a
-    # page requested with per_page 1; then an empty page.
-    write_api_files(f"{scratch}/one", {1: json.dumps([{"id": "b1", "name": "Cervejaria A",
-                                                       "country": "Brazil"}]), 2: "[]"})
-    write_api_files(f"{scratch}/two", {1: json.dumps([{"id": "b1", "country": "Brazil"},
-                                                      {"id": "b2", "country": "BR"}]), 2: "[]"})
-    register_api_source(spark)
-    for name, expected in (("one", 1), ("two", 2)):
-        api = (spark.read.format("listings_api").option("url", f"file://{scratch}/{name}/{{page}}.json")
-               .option("pages", 3).load().withColumn("run_id", F.lit(1).cast("bigint")))
-        records = pages.flatten_pages(api).collect()
-        assert len(records) == expected
-    one = (spark.read.format("listings_api").option("url", f"file://{scratch}/one/{{page}}.json")
-           .option("pages", 1).load().withColumn("run_id", F.lit(1).cast("bigint")))
-    assert json.loads(pages.flatten_pages(one).first().record)["name"] == "Cervejaria A"
+def test_daily_rerun_without_records_leaves_none(spark, scratch):
+    schema = "run_id long, page int, http_status int, error string, body string"
+    runs = spark.createDataFrame([(1, 1), (2, 1)], "run_id long, page_cap int")
+    first = spark.createDataFrame([(n, 1, 200, None, body([n])) for n in (1, 2)], schema)
+    assert jobs.daily_extract(spark, first, runs, f"{scratch}/daily").count() == 2
+    failed = spark.createDataFrame([(1, 1, 503, "busy", None)], schema)
+    assert jobs.daily_extract(spark, failed, runs, f"{scratch}/daily", run_id=1).count() == 0
+    left = spark.read.parquet(f"{scratch}/daily")
+    assert [r.run_id for r in left.collect()] == [2]
+
+
+def test_log_rows_keep_keys_without_a_column(spark):
+    log = spark.createDataFrame([(1, 1, 200, None, '[{"id": "a", "tags": ["x"], "social": {"y": 1}}]')],
+                                "run_id long, page int, http_status int, error string, body string")
+    runs = spark.createDataFrame([(1, 1)], "run_id long, page_cap int")
+    assert jobs.new_log_records(log, runs).first().other_fields == {"tags": '["x"]', "social": '{"y":1}'}
 
 
 def test_gated_batch_with_a_cleaning_preset(spark, scratch):

@@ -10,36 +10,22 @@ from tapline.operators.runlog import RunLog
 from tapline.schemas import MONITOR_EVENTS_SCHEMA
 
 
-def summary(log: RunLog):
-    return runlog.run_metrics(log.events()).first()
-
-
-def test_processed_accumulates(spark, scratch):
-    log = RunLog(spark, f"{scratch}/events", "main_batch", run_id=1)
-    log.processed(100)
-    assert summary(log).rows_processed == 100
-    log.processed(50)
-    assert summary(log).rows_processed == 150
-
-
-def test_success_time_is_recorded(spark, scratch):
-    log = RunLog(spark, f"{scratch}/events", "main_batch", run_id=1)
-    before = datetime.now(timezone.utc)
-    log.success()
-    after = datetime.now(timezone.utc)
-    stamp = summary(log).last_success.replace(tzinfo=timezone.utc)
-    assert before.replace(microsecond=0) <= stamp <= after
-
-
-def test_error_keeps_type_and_context(spark, scratch):
-    log = RunLog(spark, f"{scratch}/events", "main_batch", run_id=1)
-    try:
-        1 / 0
-    except ZeroDivisionError as exc:
-        log.error(exc, context="dividing")
-    errors = runlog.error_log(log.events()).collect()
-    assert len(errors) == 1
-    assert errors[0].error_type == "ZeroDivisionError" and errors[0].context == "dividing"
+def test_runs_share_a_log_without_mixing(spark, scratch):
+    """Two interleaved runs: one processes in parts and succeeds, one fails with a caught error."""
+    good, bad = (RunLog(spark, f"{scratch}/events", "daily_extract", run_id=n) for n in (31, 32))
+    started = datetime.now(timezone.utc).replace(microsecond=0)
+    good.processed(7)
+    bad.error(KeyError("country"), context="page 4")
+    good.processed(0)
+    good.processed(12)
+    good.success()
+    metrics = {r.run_id: r for r in runlog.run_metrics(good.events()).collect()}
+    assert {n: (r.rows_processed, r.errors, r.alerts) for n, r in metrics.items()} == {
+        31: (19, 0, 0), 32: (0, 1, 0)}
+    assert metrics[32].last_success is None
+    assert metrics[31].last_success.replace(tzinfo=timezone.utc) >= started
+    [failure] = runlog.error_log(good.events()).collect()
+    assert (failure.error_type, failure.context) == ("KeyError", "page 4")
 
 
 def test_alerts_keep_level_message_and_context(spark, scratch):
@@ -52,15 +38,6 @@ def test_alerts_keep_level_message_and_context(spark, scratch):
                       ("erro", "odd level", "{}")]
 
 
-def test_processed_then_success(spark, scratch):
-    log = RunLog(spark, f"{scratch}/events", "main_batch", run_id=1)
-    log.processed(10)
-    log.success()
-    row = summary(log)
-    assert (row.rows_processed, row.errors, row.alerts) == (10, 0, 0)
-    assert row.last_success is not None
-
-
 def event(event_id, run_id, kind, ts, n_rows=None, level=None, error_type=None, context=None):
     return (event_id, "job", run_id, event_id, ts, kind, n_rows, level, error_type, "m", context)
 
