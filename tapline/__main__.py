@@ -1,20 +1,24 @@
 """Run one job from the command line.
 
-    python -m tapline <job> <tables_dir> [--out DIR] [--show N]
+    python -m tapline <job> <tables_dir> [--out DIR] [--show N] [--layers DIR] [--run ID]
+    python -m tapline fetch_listings <tables_dir> --url TEMPLATE [--layers DIR] [--run ID]
     spark-submit --py-files tapline.zip tapline/__main__.py <job> <tables_dir> ...
 
 The result is written as Parquet to ``--out`` (a folder that must not exist
-yet) or, without it, the first ``--show`` rows are printed.  ``--list``
-prints the job names.
+yet) or, without it, the first ``--show`` rows are printed.  Jobs that write
+layers put them under ``--layers``, by default a new folder; jobs that can
+process a single run take its id from ``--run``.  ``--list`` prints the job names.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tapline.plans import (
-    cleaning, extract, gold, jobs, layers, listings, monitoring, operations, quality, reports,
+    arrivals, cleaning, extract, gold, jobs, layers, listings, live, monitoring, operations,
+    quality, reports, upkeep,
 )
 from tapline.session import build_session
 from tapline.streaming import jobs as streams
@@ -49,6 +53,9 @@ JOBS = {
         jobs.snapshot_backfill, jobs.gated_batch,
         operations.listing_versions, operations.retry_outcomes, operations.page_failure_rates,
         operations.listing_history,
+        live.fetch_listings,
+        upkeep.brewery_census, upkeep.bronze_log_compaction, upkeep.recover_cut_extracts,
+        arrivals.landing_audit, arrivals.late_batch_report, arrivals.late_event_report,
         streams.bronze_log_stream_to_silver, streams.gold_counts_stream,
         streams.run_summary_stream, streams.alert_feed_stream,
         page_streams.page_stream_flatten,
@@ -56,12 +63,19 @@ JOBS = {
 }
 
 
+# Command-line options that only some jobs take, and the parameter each one sets.
+JOB_OPTIONS = {"layers": "out_dir", "run": "run_id", "url": "url"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tapline", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--layers", help="folder for the layers the job writes")
+    parser.add_argument("--run", type=int, help="process only this run")
+    parser.add_argument("--url", help="address of a page, with {page}, {per_page} and {run_id}")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -69,8 +83,18 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables_dir:
         parser.error(f"unknown job or missing tables_dir: {args.job}")
+    accepted = inspect.signature(JOBS[args.job]).parameters
+    options = {}
+    for option, parameter in JOB_OPTIONS.items():
+        value = getattr(args, option)
+        if value is not None and parameter not in accepted:
+            parser.error(f"{args.job} takes no --{option}")
+        if value is not None:
+            options[parameter] = value
+    if "url" in accepted and args.url is None:
+        parser.error(f"{args.job} needs --url")
     spark = build_session(f"tapline-{args.job}")
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -26,11 +26,14 @@ def duplicate_ids(log: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> D
     """Non-NULL ids on two or more rows: rows, distinct runs, distinct versions.
 
     A version is a distinct combination of the listing columns, NULL equal to
-    NULL (struct grouping is null-safe).
+    NULL (struct grouping is null-safe).  Equal rows of a run are counted first,
+    so the distinct counts copy one row per version and run, not every row.
     """
     version = F.struct(*[F.col(c) for c in columns])
-    return (log.where(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.count(F.lit(1)).alias("rows"),
+    counted = (log.where(F.col("id").isNotNull())
+               .groupBy(*dict.fromkeys(["id", *columns, "run_id"])).agg(F.count(F.lit(1)).alias("n")))
+    return (counted.groupBy("id")
+            .agg(F.sum("n").alias("rows"),
                  F.count_distinct("run_id").alias("runs"),
                  F.count_distinct(version).alias("versions"))
             .where(F.col("rows") >= 2))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapline.session import workspace
 from tapline.sources import pages as page_ops
 from tapline.sources import records as record_ops
-from tapline.sources.snapshots import ingest_label, read_snapshots, write_snapshots
+from tapline.sources.snapshots import land_runs, read_snapshots
 from tapline.sources.tables import read_table
 from tapline.schemas import LISTING_COLUMNS
 
@@ -50,9 +50,7 @@ def bronze_snapshot_write(spark: SparkSession, tables_dir: str,
     """Land every run's records as JSON Lines, one folder per run and ingest time."""
     fetch_pages, runs = _pages(spark, tables_dir)
     path = f"{out_dir or workspace(spark, 'bronze')}/snapshots"
-    records = page_ops.flatten_pages(fetch_pages, runs).join(
-        runs.select("run_id", ingest_label(F.col("started_at")).alias("ingest")), "run_id", "left")
-    write_snapshots(records.withColumn("ingest", F.coalesce("ingest", F.lit("unknown"))), path)
+    land_runs(page_ops.flatten_pages(fetch_pages, runs), fetch_pages, runs, path)
     return read_snapshots(spark, path).select("run_id", "page", "pos", "record")
 
 

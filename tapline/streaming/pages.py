@@ -6,8 +6,8 @@ that arrived ahead of a gap.  A page is released as soon as every earlier
 page has been released; the first failed or empty page stops the run, so
 nothing at or after it is ever emitted, and a page that never arrives holds
 back everything after it.  A stopped run keeps only its two small counters
-(to ignore late repeats) and drops its buffered pages; so does a run that
-has released every page up to its page cap.
+(to ignore late repeats) and drops its buffered pages.  A run's page cap plays
+no part: pages above it may still arrive, and count as in the batch extract.
 
 Only the release decision runs in Python; page classification before it and
 the explosion of released bodies into records after it stay in the JVM.
@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 from tapline.functions.jsontext import page_elements, page_length
 from tapline.schemas import FETCH_PAGES_SCHEMA
 from tapline.session import ship_package, workspace
-from tapline.sources.tables import read_table, table_path
+from tapline.sources.tables import table_path
 from tapline.streaming.common import file_stream, run_available
 
 RELEASED_SCHEMA = StructType([
@@ -68,8 +68,6 @@ def release_pages(key: tuple, batches: Iterator[pd.DataFrame],
     else:
         next_page, stopped, ahead = 1, False, {}
     for pdf in batches:
-        cap = pdf["page_cap"].iloc[0] if len(pdf) else None
-        cap = int(cap) if cap is not None and pd.notna(cap) else None
         if stopped:
             continue
         for page, n, body in zip(pdf["page"], pdf["n_records"], pdf["body"]):
@@ -86,8 +84,6 @@ def release_pages(key: tuple, batches: Iterator[pd.DataFrame],
             out_pages.append(next_page)
             out_bodies.append(body)
             next_page += 1
-        if cap is not None and next_page > cap:
-            stopped = True
         if stopped:
             ahead = {}
         if out_pages:
@@ -96,11 +92,10 @@ def release_pages(key: tuple, batches: Iterator[pd.DataFrame],
     state.update((next_page, stopped, json.dumps(ahead)))
 
 
-def released_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
+def released_records(pages: DataFrame) -> DataFrame:
     """Records of released pages from a stream of page log rows."""
-    classified = (pages.select("run_id", "page", "body",
-                               page_length().cast("int").alias("n_records"))
-                  .join(runs.select("run_id", "page_cap"), "run_id", "left"))
+    classified = pages.select("run_id", "page", "body",
+                              page_length().cast("int").alias("n_records"))
     released = classified.groupBy("run_id").applyInPandasWithState(
         release_pages, RELEASED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (released.select("run_id", "page", F.posexplode(page_elements("body")))
@@ -108,14 +103,14 @@ def released_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
                     F.col("col").alias("record")))
 
 
-def start_page_stream(spark: SparkSession, source: str, runs: DataFrame, records_path: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None,
+def start_page_stream(spark: SparkSession, source: str, records_path: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Append released records to the bronze record log (JSON Lines) as pages stream in."""
     ship_package(spark)
     pages = file_stream(spark, source, FETCH_PAGES_SCHEMA,
                         max_files_per_trigger=max_files_per_trigger)
-    writer = (released_records(pages, runs).writeStream.format("json").outputMode("append")
+    writer = (released_records(pages).writeStream.format("json").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(records_path)
@@ -129,8 +124,7 @@ def read_records(spark: SparkSession, records_path: str) -> DataFrame:
 def page_stream_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the whole page log into released records and read them back."""
     out = out_dir or workspace(spark, "page_stream")
-    runs = read_table(spark, tables_dir, "runs")
-    run_available(start_page_stream(spark, table_path(tables_dir, "fetch_pages"), runs,
-                                    f"{out}/records", f"{out}/_checkpoints/records"))
+    run_available(start_page_stream(spark, table_path(tables_dir, "fetch_pages"), f"{out}/records",
+                                    f"{out}/_checkpoints/records"))
     return read_records(spark, f"{out}/records")
 

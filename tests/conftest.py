@@ -12,7 +12,8 @@ import pytest
 
 from tapline.session import build_session
 
-TABLES = ["runs", "fetch_pages", "bronze_snapshots", "bronze_log", "monitor_events"]
+TABLES = ["runs", "fetch_pages", "bronze_snapshots", "bronze_log", "monitor_events",
+          "log_appends", "event_deliveries"]
 
 
 def data_dir() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 
 import pandas as pd
@@ -27,15 +28,14 @@ class FakeState:
         self.value = value
 
 
-def batch(run_id, rows, cap):
+def batch(run_id, rows):
     return pd.DataFrame({"run_id": [run_id] * len(rows), "page": [p for p, _ in rows],
                          "body": [b for _, b in rows],
-                         "n_records": [None if b is None else len(json.loads(b)) for _, b in rows],
-                         "page_cap": [cap] * len(rows)})
+                         "n_records": [None if b is None else len(json.loads(b)) for _, b in rows]})
 
 
-def released(state, rows, cap=None, run_id=7):
-    out = list(release_pages((run_id,), iter([batch(run_id, rows, cap)]), state))
+def released(state, rows, run_id=7):
+    out = list(release_pages((run_id,), iter([batch(run_id, rows)]), state))
     return [] if not out else list(out[0]["page"])
 
 
@@ -62,16 +62,17 @@ def test_empty_or_failed_page_stops_the_run():
     assert failed.get[1] is True
 
 
-def test_run_is_complete_at_its_cap():
-    state = FakeState()
-    assert released(state, [(1, body(1)), (2, body(1))], cap=2) == [1, 2]
-    assert state.get[1] is True and json.loads(state.get[2]) == {}
+def test_pages_are_released_whenever_they_arrive():
+    pages = [(n, body(1)) for n in (1, 2, 3)]
+    for order in itertools.permutations(pages):
+        state = FakeState()
+        assert [n for page in order for n in released(state, [page])] == [1, 2, 3]
 
 
 def test_release_across_chunks_of_one_call():
     state = FakeState()
-    chunks = [batch(7, [(2, body(1)), (4, body(1))], None), batch(7, [(1, body(2))], None),
-              batch(7, [(3, body(1))], None)]
+    chunks = [batch(7, [(2, body(1)), (4, body(1))]), batch(7, [(1, body(2))]),
+              batch(7, [(3, body(1))])]
     out = list(release_pages((7,), iter(chunks), state))
     assert [list(df["page"]) for df in out] == [[1, 2], [3, 4]]
     assert state.get[0] == 5 and json.loads(state.get[2]) == {}

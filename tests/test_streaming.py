@@ -74,11 +74,10 @@ def test_monitor_and_alert_streams_ignore_redelivery(spark, scratch):
 def test_page_stream_releases_each_record_once(spark, scratch):
     folder = tables_dir("odd")
     pages = read_table(spark, folder, "fetch_pages")
-    runs = read_table(spark, folder, "runs")
     source = f"{scratch}/pages"
     for _ in feed(pages.unionByName(pages.where(F.col("page") % 3 == 0)), source, 4, seed=3):
         run_available(page_streams.start_page_stream(
-            spark, source, runs, f"{scratch}/records", f"{scratch}/ck_p", max_files_per_trigger=1))
+            spark, source, f"{scratch}/records", f"{scratch}/ck_p", max_files_per_trigger=1))
 
     def canonical(df):
         return sorted((r.run_id, r.page, r.pos, json.dumps(json.loads(r.record), sort_keys=True))
