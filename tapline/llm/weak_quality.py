@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,11 @@ GOOD, BAD, SILENT = 2, 1, 0
 #: At most so many documents train the scorer; every document counts for the vote patterns.
 SAMPLE = 6_000
 BUCKETS = 1 << 15
+FEATURE_TASKS = 32
 MAX_WORDS = 600_000
+ASCII_FORMS = str.maketrans(dict.fromkeys(string.ascii_uppercase, "A")
+                            | dict.fromkeys(string.ascii_lowercase, "a")
+                            | dict.fromkeys(string.digits, "0"))
 
 
 def votes(text: str | None) -> tuple[int, ...]:
@@ -77,12 +83,30 @@ def label_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return kinds[:, 0]
 
 
+def bucket(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "replace")) % BUCKETS
+
+
+@lru_cache(1 << 16)
+def form_bucket(shape: str) -> int:
+    """Bucket of a word's form, in which runs of a character count as one."""
+    return bucket("f" + re.sub(r"(.)\1+", r"\1", shape))
+
+
+ending_bucket = lru_cache(1 << 16)(bucket)
+
+
 def word_features(word: str) -> tuple[int, ...]:
-    """Hashed features of a word: its form, its last letters and itself."""
-    form = re.sub(r"(.)\1+", r"\1", re.sub(r"\d", "0", re.sub(
-        r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)))
-    return tuple(zlib.crc32(f.encode("utf-8", "replace")) % BUCKETS
-                 for f in ("f" + form, "e" + word[-2:], "w" + word))
+    """Hashed features of a word: its form, its last letters and itself.
+
+    The form has A for capitals, a for other letters and 0 for digits.
+    """
+    if word.isascii():
+        shape = word.translate(ASCII_FORMS)
+    else:
+        shape = re.sub(r"\d", "0", re.sub(
+            r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word))
+    return form_bucket(shape), ending_bucket("e" + word[-2:]), bucket("w" + word)
 
 
 def text_features(text: str, words: list[str]) -> tuple[int, ...]:
@@ -113,7 +137,7 @@ class Scorer:
     """Scores texts with fitted weights; a text's word features are averaged."""
 
     def __init__(self, weights: np.ndarray) -> None:
-        self.weights, self.words = weights, {}
+        self.weights, self.words = weights.tolist(), {}
 
     def __call__(self, text: str | None) -> float:
         words = (text or "").split()
@@ -123,10 +147,10 @@ class Scorer:
         for word in words:
             weight = known.get(word)
             if weight is None:
-                weight = known[word] = float(self.weights[list(word_features(word))].sum())
+                weight = known[word] = sum(map(self.weights.__getitem__, word_features(word)))
             total += weight
-        level = total / (len(words) or 1) + self.weights[-1] + self.weights[
-            list(text_features(text or "", words))].sum()
+        level = total / (len(words) or 1) + self.weights[-1] + sum(
+            map(self.weights.__getitem__, text_features(text or "", words)))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, level))))
 
 
@@ -165,6 +189,8 @@ def with_quality(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                               ).orderBy("order").limit(SAMPLE).distinct(), "quality-sample")
     chosen = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
         F.broadcast(picked.select("key").distinct()), "key").select("text").limit(2 * SAMPLE)
+    # A limit leaves one partition; the features are worth several tasks.
+    chosen = chosen.repartition(FEATURE_TASKS)
     sample = chosen.mapInPandas(features, "buckets array<int>, shares array<double>, label double").collect()
     weights = fit_scorer([dict(zip(r["buckets"], r["shares"])) for r in sample],
                          np.array([r["label"] for r in sample])) if sample else np.zeros(BUCKETS + 1)
