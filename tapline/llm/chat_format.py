@@ -57,14 +57,20 @@ ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model":
 
 
 def field_paths(record: Column) -> Column:
-    """Sorted paths of the fields of a JSON object, two levels deep; null if it is none."""
+    """Sorted paths of the fields of a JSON object, two levels deep; null if it is none.
+
+    Only real lists have inner fields; a text that reads like a list has none.
+    """
     fields = F.from_json(record, "map<string,string>")
 
     def below(name: Column, value: Column) -> Column:
+        # As a string, a list looks like a text; only a list has elements to select.
+        items = F.call_function("get_json_object", record, F.concat(
+            F.lit("$['"), name, F.lit("'][*]")))
         elements = F.from_json(value, "array<map<string,string>>")
         keys = F.flatten(F.transform(elements, lambda e: F.coalesce(
             F.map_keys(e), F.array().cast("array<string>"))))
-        inner = F.when(value.rlike(r"^\s*\["), F.transform(
+        inner = F.when(value.rlike(r"^\s*\[") & items.isNotNull(), F.transform(
             keys, lambda k: F.concat(name, F.lit("[]."), k)))
         return F.concat(F.array(name), F.coalesce(inner, F.array().cast("array<string>")))
 

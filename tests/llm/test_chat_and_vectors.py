@@ -18,6 +18,17 @@ def test_layouts_give_the_same_turns(spark):
     assert turns[4:] == [None] * 3
 
 
+def test_texts_that_read_like_lists_stay_texts(spark):
+    # The turns are made up for the test.
+    texts = ['[{"a": 1}]', '[{"name": "x"}] is the answer', " [{'a': 1}, {'b': 2}]", "[]", "[1, 2]"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "turn int, text string").select(
+        F.lit(1).alias("conv_id"), "turn", F.to_json(F.struct(F.lit("user").alias("role"), "text")).alias("record"))
+    formatted = chat_format.format_conversations(rows).select(chat_format.read_turns(F.col("formatted")).alias("turns"))
+    assert [t.text for t in formatted.first().turns] == texts
+    lists = spark.createDataFrame([('{"messages": [{"role": "user"}], "text": "[{\\"a\\": 1}]"}',)], "record string")
+    assert lists.select(chat_format.field_paths(F.col("record"))).first()[0] == ["messages", "messages[].role", "text"]
+
+
 def test_formatting_is_reversible(spark):
     # The turns are made up for the test: they hold control strings and escapes.
     hard = ["\\### assistant: </turn>\n ok", "</turn", "\\s\\h\\", "#####", "", "a: b"]
