@@ -24,14 +24,20 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d(?:[ .-]?\d){7,13}(?!\d)|"
          r"(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d|[.-]\d)")
 #: Access keys, and hexadecimal secrets of 32 digits or more.
 SECRET = r"\b(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,128})\b"
-KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "secret": SECRET, "card": CARD,
-         "phone": PHONE}
+KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "secret": SECRET, "phone": PHONE}
+#: Groups of digits, one space or hyphen apart, up to where another kind begins.  Cards are
+#: looked for among them, since other numbers may stand beside a card.
+GROUP = r"\d++(?!-(?!\d))"
+KINDS["card"] = (r"(?<![\d-])(?=\d(?:[ -]?\d){12})" + GROUP
+                 + f"(?:[ -](?!{'|'.join(KINDS.values())}){GROUP})*+")
 PERSONAL = "|".join(KINDS.values())
+#: How cards are usually written.
+USUAL_CARD = r"^[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{3}([ -])\d{6}\2\d{4,5})$"
+CARD_DIGITS = (13, 19)
 #: The 72,684 days from 1901 to 2099 as a product, which splits them in two halves.
 FIRST_DAY, DAY_HALVES = "1901-01-01", (108, 673)
 
@@ -97,15 +103,59 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0).cast("long"), add)
 
 
+def is_card(digits: Column) -> Column:
+    return F.when(F.char_length(digits).between(*CARD_DIGITS), luhn_sum(digits) % 10 == 0).otherwise(False)
+
+
 def _card(found: Column, key: str) -> Column:
-    """First digit kept, the check digit computed anew; null if the check digit is wrong."""
+    """First digit kept, the check digit computed anew; null if it is no card."""
     def changed(d: Column) -> Column:
         size = F.char_length(d)
         body = F.concat(F.left(d, F.lit(1)), permute_text(F.substr(d, F.lit(2), size - 2), key))
         return let(body, lambda b: F.concat(b, (
             (10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
     return let(digits_of(found), lambda d: F.when(
-        luhn_sum(d) % 10 == 0, with_digits(found, changed(d))))
+        is_card(d), with_digits(found, changed(d))))
+
+
+def card_pieces(found: Column) -> Column:
+    """``found``, a match of the card pattern, cut into cards and what stands between them.
+
+    A card is one or more whole groups with a right check digit.  One in a usual
+    form goes before others that overlap it, then the first, then the longest.
+    """
+    def end(cards: Column, i: Column) -> Column:
+        return F.coalesce(F.get(cards, i)["at"] - F.get(cards, i)["less"], F.lit(0))
+
+    def cards(groups: Column) -> Column:
+        def window(at: Column, size: Column) -> Column:
+            text = F.regexp_replace(F.array_join(F.slice(groups, at + 1, size), ""), "^[ -]", "")
+            return F.struct(at.alias("at"), (~text.rlike(USUAL_CARD)).alias("odd"), (-size).alias("less"),
+                            text.alias("text"))
+
+        every = F.flatten(F.transform(groups, lambda g, i: F.filter(F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(CARD_DIGITS[1]), F.size(groups) - i)),
+            lambda size: window(i, size)), lambda c: let(digits_of(c["text"]), is_card))))
+        return let(every, lambda c: let(F.filter(c, lambda x: ~x["odd"]), lambda usual: F.array_sort(
+            F.filter(c, lambda x: ~x["odd"] | ~F.exists(usual, lambda u: (
+                u["at"] < x["at"] - x["less"]) & (x["at"] < u["at"] - u["less"]))))))
+
+    def apart(cards: Column) -> Column:
+        """The cards that don't overlap an earlier one."""
+        none = F.filter(cards, lambda c: F.lit(False))
+        return F.aggregate(cards, none, lambda kept, c: F.when(
+            end(kept, F.size(kept) - 1) <= c["at"], F.concat(kept, F.array(c))).otherwise(kept))
+
+    def cut(groups: Column, cards: Column) -> Column:
+        between = lambda a, b: F.array_join(F.slice(groups, a + 1, b - a), "")
+        mark = lambda c: F.regexp_extract(F.get(groups, c["at"]), "^[ -]?", 0)
+        return F.concat(
+            F.flatten(F.transform(cards, lambda c, i: F.array(
+                F.concat(between(end(cards, i - 1), c["at"]), mark(c)), c["text"]))),
+            F.array(between(end(cards, F.size(cards) - 1), F.size(groups))))
+
+    return let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)),
+               lambda groups: let(let(cards(groups), apart), lambda c: cut(groups, c)))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -135,9 +185,12 @@ def _date(found: Column, key: str) -> Column:
     return F.coalesce(*(moved(p) for p in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")))
 
 
+def is_whole(found: Column, kind: str) -> Column:
+    return found.rlike(f"^(?:{KINDS[kind]})$")
+
+
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of a match of PERSONAL; what fails validation stays as it is."""
-    whole = lambda kind: found.rlike(f"^(?:{KINDS[kind]})$")
+    """The pseudonym of a piece of personal data; what fails validation stays as it is."""
     host = F.substring_index(found, ".", -1)
     email = F.concat(permute_text(F.substr(found, F.lit(1), F.char_length(found)
                                            - F.char_length(host)), key), host)
@@ -147,7 +200,7 @@ def pseudonym(found: Column, key: str) -> Column:
         "card": lambda: _card(found, key), "phone": lambda: _phone(found, key)}
     result = F.lit(None).cast("string")
     for kind in reversed(KINDS):
-        result = F.when(whole(kind), changes[kind]()).otherwise(result)
+        result = F.when(is_whole(found, kind), changes[kind]()).otherwise(result)
     return F.coalesce(result, found)
 
 
@@ -157,12 +210,19 @@ def with_pseudonyms(df: DataFrame, key: str, text: str = "text",
 
     Whole texts are searched.  A null text stays null with a count of 0.
     """
+    def replaced(found: Column) -> Column:
+        """A match with its personal data replaced, and how many pieces changed."""
+        pieces = F.when(is_whole(found, "card"), card_pieces(found)).otherwise(F.array(found))
+        return let(pieces, lambda old: let(F.transform(old, lambda m: pseudonym(m, key)), lambda new: F.struct(
+            F.array_join(new, "").alias("text"),
+            F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x)).alias("n"))))
+
     def changed(found: Column) -> Column:
         between = F.split(F.col(text), PERSONAL, -1)
-        return let(F.transform(found, lambda m: pseudonym(m, key)), lambda new: F.struct(
+        return let(F.transform(found, replaced), lambda new: F.struct(
             F.array_join(F.transform(between, lambda part, i: F.concat(
-                part, F.coalesce(F.get(new, i), F.lit("")))), "").alias("text"),
-            F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)).alias("n")))
+                part, F.coalesce(F.get(new, i)["text"], F.lit("")))), "").alias("text"),
+            F.aggregate(new, F.lit(0), lambda n, x: n + x["n"]).alias("n")))
 
     found = F.regexp_extract_all(F.col(text), F.lit(PERSONAL), F.lit(0))
     result = let(found, lambda m: F.when(F.size(m) > 0, changed(m)).otherwise(
