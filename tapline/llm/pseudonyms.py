@@ -27,7 +27,7 @@ DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d(?:[ .-]?\d){7,13}(?!\d)|"
          r"(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d|[.-]\d)")
 #: Access keys, and hexadecimal secrets of 32 digits or more.
-SECRET = r"\b(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,128})\b"
+SECRET = r"\b(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,128})\b"
 KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "secret": SECRET, "phone": PHONE}
 #: Groups of digits, one space or hyphen apart, up to where another kind begins.  Cards are
 #: looked for among them, since other numbers may stand beside a card.
