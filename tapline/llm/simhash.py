@@ -167,11 +167,18 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest key."""
-    kept = free_name(docs, "kept")
-    first = with_components(docs, key).where(F.col(key) == F.col("component_id")).select(
-        F.col(key).alias(kept)).distinct()
-    return docs.join(first, docs[key] == first[kept], "left_semi")
+    """``docs`` with one row of each component: the one with the smallest key.
+
+    Rows may repeat a key or lack one; a row without a key stays only if its
+    component has no key.
+    """
+    row = free_name(docs, "row")
+    # Numbers of rows hold only once they are written.
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    keys = rows.select(F.col(row).alias("at"), F.col(key).alias("id"))
+    first = with_components(rows, row).join(keys, F.col(row) == F.col("at")).groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("id"), "id", "at"))["at"].alias("kept")).select("kept")
+    return rows.join(first, rows[row] == first["kept"], "left_semi").drop(row)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
