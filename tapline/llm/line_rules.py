@@ -15,7 +15,7 @@ from tapline.llm.common import WORD_BREAKS, corpus_table, let
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A document is rejected if what is left is shorter than this share of its words' characters.
+#: A document is rejected if the words left have less than this share of all words' characters.
 MIN_KEPT_SHARE = 0.5
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
@@ -106,7 +106,8 @@ def with_line_rules(df: DataFrame, text: str = "text") -> DataFrame:
                          F.inline(F.array(measures)))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.char_length(F.coalesce("cleaned", F.lit(""))) >= MIN_KEPT_SHARE * F.col("word_chars")
+    left = F.char_length(F.regexp_replace(F.coalesce("cleaned", F.lit("")), WORD_BREAKS, "")
+                         ) >= MIN_KEPT_SHARE * F.col("word_chars")
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & left)
 
 
