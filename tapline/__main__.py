@@ -17,10 +17,11 @@ import inspect
 import sys
 
 from tapline.plans import (
-    arrivals, cleaning, extract, gold, jobs, layers, listings, live, monitoring, operations,
-    quality, reports, upkeep,
+    arrivals, breweries, cleaning, extract, gold, incidents, jobs, layers, listings, live,
+    monitoring, operations, quality, reports, upkeep,
 )
 from tapline.session import build_session
+from tapline.streaming import failures
 from tapline.streaming import jobs as streams
 from tapline.streaming import pages as page_streams
 
@@ -56,6 +57,9 @@ JOBS = {
         live.fetch_listings,
         upkeep.brewery_census, upkeep.bronze_log_compaction, upkeep.recover_cut_extracts,
         arrivals.landing_audit, arrivals.late_batch_report, arrivals.late_event_report,
+        breweries.duplicate_breweries, breweries.nearest_breweries, breweries.restore_missing_ids,
+        incidents.job_incidents, incidents.volume_anomalies, incidents.extract_changes,
+        failures.open_failures_stream,
         streams.bronze_log_stream_to_silver, streams.gold_counts_stream,
         streams.run_summary_stream, streams.alert_feed_stream,
         page_streams.page_stream_flatten,

@@ -7,7 +7,7 @@ never round-trips through Python.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,15 +26,54 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Marks a number that is kept as text; strings of JSON hold no such character unescaped.
+NUMBER_MARK = "\u0001"
+# A number that Spark would write in another way: with a fraction or an exponent, or minus zero.
+REWRITTEN_NUMBER = r"[:\[,]\s*-?(?:\d+[.eE]|0)"
+NUMBER = r"(?<![\w.+-])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\w.+-]|\s*:)"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once per row."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def marked_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings, so that parsing keeps them as written.
+
+    Texts without a number that parsing would rewrite stay as they are.  Only
+    valid numbers outside strings and keys change, so broken text stays broken.
+    """
+    # Without escaped quotes, every second piece between quotes is outside strings.
+    hidden = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\u0002")), F.lit('\\"'), F.lit("\u0003"))
+    outside = lambda part: F.regexp_replace(part, NUMBER, '"\\\\u0001$0"')
+    marked = F.array_join(F.transform(F.split(hidden, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, outside(part)).otherwise(part)), '"')
+    shown = F.replace(F.replace(marked, F.lit("\u0003"), F.lit('\\"')), F.lit("\u0002"), F.lit("\\\\"))
+    return F.when(text.rlike(REWRITTEN_NUMBER) & ~text.rlike("[\u0001-\u0003]"), shown).otherwise(text)
+
+
+def plain_numbers(text: Column) -> Column:
+    """Text parsed from ``marked_numbers``, a value or JSON, with its numbers as they were."""
+    inner = F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")
+    return F.when(text.startswith(NUMBER_MARK), F.substr(text, F.lit(2))).when(
+        text.contains("\\u0001"), inner).otherwise(text)
+
+
 def strict_value(text: Column, schema: str) -> Column:
     """The JSON value ``text`` holds, as ``schema``; NULL unless it is exactly one such value.
 
-    Spark's JSON functions ignore what follows the first complete value.  Inside
-    an added pair of brackets anything that follows breaks the array or adds an
-    element, so text such as ``[1, 2] junk`` or ``{} {}`` is rejected.
+    Spark's JSON functions ignore what follows the first complete value.  Here
+    the text becomes the first of two elements of an array, and the value counts
+    only if the second one, a checksum of the text, is found where it belongs.
+    ``schema`` is an array of strings or a map from strings.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    end = F.xxhash64(text).cast("string")
+    is_list = schema.startswith("array")
+    closing = F.concat(F.lit('["' if is_list else '{"'), end, F.lit('"]' if is_list else '":""}'))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), closing, F.lit("]")), f"array<{schema}>", STRICT)
+    mark = lambda last: F.get(last if is_list else F.map_keys(last), F.lit(0))
+    return let(both, lambda b: F.when((F.size(b) == 2) & (mark(F.get(b, F.lit(1))) == end), F.get(b, F.lit(0))))
 
 
 def page_length(http_status="http_status", error="error", body="body") -> Column:
@@ -58,14 +97,18 @@ def page_status(length: Column) -> Column:
 
 
 def page_elements(body="body") -> Column:
-    """The elements of a JSON array body, each as JSON text.
+    """The elements of a JSON array body, each as JSON text, numbers as they were written.
 
-    Variants keep quotes, nulls and all digits of decimals.  They don't take an
-    object that repeats a key; a body with one is read as text instead.
+    Variants keep quotes and nulls.  They don't take an object that repeats a
+    key; a body with one is read as text instead.
     """
-    values = F.from_json(_col(body), "array<variant>", STRICT)
-    return F.coalesce(F.transform(values, lambda v: F.coalesce(F.to_json(v), F.lit("null"))),
-                      F.from_json(_col(body), "array<string>", STRICT))
+    def elements(text: Column) -> Column:
+        values = F.from_json(text, "array<variant>", STRICT)
+        return F.coalesce(F.transform(values, lambda v: F.coalesce(F.to_json(v), F.lit("null"))),
+                          F.from_json(text, "array<string>", STRICT))
+
+    # An element that is a number itself is a marked string here.
+    return F.transform(let(marked_numbers(_col(body)), elements), plain_numbers)
 
 
 def record_fields(record="record") -> Column:
@@ -74,7 +117,8 @@ def record_fields(record="record") -> Column:
     String values are decoded, numbers, booleans and nested values keep their
     JSON text, and JSON null becomes a NULL map value.
     """
-    return strict_value(_col(record), "map<string,string>")
+    fields = let(marked_numbers(_col(record)), lambda text: strict_value(text, "map<string,string>"))
+    return F.transform_values(fields, lambda _, value: plain_numbers(value))
 
 
 def conformed(fields: Column, columns: Sequence[str]) -> list[Column]:

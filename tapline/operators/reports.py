@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.ordering import with_running
+
 SILVER_LAYER = "prata"
 GOLD_LAYER = "ouro"
 
@@ -25,15 +27,14 @@ def layer_row_count(df: DataFrame, layer: str = SILVER_LAYER) -> DataFrame:
 def value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Frequency of each non-NULL value, with its 1-based rank.
 
-    Ranked by count descending, then value ascending by code point.  The
-    ranking window runs over the aggregated values only (one row per distinct
-    value), never over the layer's rows.  ``weight`` sums a column instead of
-    counting rows.
+    Ranked by count descending, then value ascending by code point.  Only the
+    aggregated values are sorted, one row per distinct value, and every task
+    ranks a range of them.  ``weight`` sums a column instead of counting rows.
     """
     measure = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(measure.alias("count"))
-    order = Window.orderBy(F.col("count").desc(), F.col(column).asc())
-    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = with_running(counts, [F.col("count").desc(), F.col(column).asc()], rank=F.lit(1))
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def compare_layers(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
@@ -50,11 +51,13 @@ def sample_rows(df: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, repeatable per seed.
 
     Each row gets a pseudo-random key of its own, and the ``n`` smallest keys are
-    kept by a top-k.  For rows of a table the key is hashed from the seed and the
-    row's place in its file, so the draw does not depend on partitioning; other
-    rows get Spark's seeded random numbers.
+    kept by a top-k.  For rows of a table the key is hashed from the seed, the
+    file with its partition folders and the row's place in it, so the draw does
+    not depend on partitioning; other rows get Spark's seeded random numbers.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    # Files of different partition folders may share their name.
+    file = F.regexp_extract(F.col("_metadata.file_path"), r"(?:/[^/=]+=[^/]*)*/[^/]+$", 0)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     try:
         keyed = df.withColumn("_draw", place)
         keyed.schema  # resolves the columns, which only table scans have

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.functions.jsontext import conformed
 from tapline.session import workspace
 from tapline.sources import pages as page_ops
 from tapline.sources import records as record_ops
+from tapline.sources.layers import overwrite_parquet
 from tapline.sources.snapshots import land_runs, read_snapshots
 from tapline.sources.tables import read_table
 from tapline.schemas import LISTING_COLUMNS
@@ -70,31 +72,24 @@ QUARANTINE_SCHEMA = ", ".join(["run_id bigint, pos int, record string", *(
 
 
 def split_quarantine(records: DataFrame, path: str, keep=("run_id", "pos")) -> None:
-    """Write records once, partitioned by their quarantine reason.
+    """Write quarantined records to ``path``/quarantine and the others, conformed, to ``path``/conformed.
 
-    Quarantined rows (reason 'unparseable' or 'missing_id') keep their text;
-    the others carry the conformed listing columns for the next step.  One
-    parse and one write serve both tables.
+    Quarantined rows keep their text and get a reason, 'unparseable' or
+    'missing_id'; the others carry the listing columns for the next step.
     """
     marked = record_ops.with_quarantine_reason(records)
-    ok = F.col("reason") == record_ops.PASSED
-    out = marked.select(
-        *keep,
-        F.when(~ok, F.col("record")).alias("record"),
-        *[F.when(ok, F.col("fields").getItem(c)).alias(c) for c in LISTING_COLUMNS],
-        "reason")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("reason").parquet(path))
+    overwrite_parquet(marked.where(F.col("reason") != record_ops.PASSED).select(*keep, "reason", "record"),
+                      f"{path}/quarantine")
+    overwrite_parquet(marked.where(F.col("reason") == record_ops.PASSED).select(
+        *keep, *conformed(F.col("fields"), LISTING_COLUMNS)), f"{path}/conformed")
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Set aside unparseable records and records without an id, with the reason."""
-    path = f"{out_dir or workspace(spark, 'quarantine')}/records"
+    path = out_dir or workspace(spark, "records")
     split_quarantine(read_table(spark, tables_dir, "bronze_snapshots"), path)
-    staged = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
-    return (staged.where(F.col("reason") != record_ops.PASSED)
-            .select("run_id", "pos", "reason", "record"))
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def snapshot_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from tapline.operators.gold import gold_counts
 from tapline.plans import extract
 from tapline.schemas import LISTING_COLUMNS
 from tapline.sources.tables import read_table
+from tapline.streaming import failures
 from tapline.streaming import jobs as streams
 from tapline.streaming import pages as page_streams
 from tapline.streaming.common import run_available
-from tests.conftest import bag, tables_dir
+from tests.conftest import bag, duck, tables_dir
 
 
 def feed(df, folder, parts, seed=7):
@@ -103,3 +104,14 @@ def test_changelog_compaction_keeps_results(spark, scratch):
     compact_changelog(spark, f"{scratch}/gold", GOLD_SCHEMA, GOLD_KEYS)
     assert bag(streams.read_stream_gold(spark, f"{scratch}/gold").collect()) == bag(
         expected.collect())
+
+
+def test_failure_board_resumes(spark, scratch):
+    events = read_table(spark, tables_dir("odd"), "monitor_events").orderBy(F.col("ts").desc())
+    steps, boards = feed(events, f"{scratch}/source", 3), []
+    for _ in steps:
+        for query in failures.start_failure_streams(spark, f"{scratch}/source", scratch, max_files_per_trigger=1):
+            run_available(query)
+        boards.append(bag(failures.open_failures(spark, scratch).collect()))
+    assert boards[-1] == bag(duck(tables_dir("odd")).execute(failures.OPEN_FAILURES_STREAM_SQL).fetchall())
+    assert boards[0] and boards[0] != boards[-1]
