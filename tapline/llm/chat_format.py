@@ -100,11 +100,14 @@ def with_turns(df: DataFrame, record: str = "record",
                layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``df`` with ``layout`` (its fingerprint) and ``turns`` of the JSON column ``record``.
 
-    Roles get their canonical names, or '' if null; a null text becomes ''.  A
-    record of an unknown layout, or one that is not a JSON object, keeps its
-    row with null turns.  Columns with these names are replaced.
+    Roles get their canonical names, or '' if null; a null text becomes ''.
+    Fields that no layout names are ignored.  A record of an unknown layout, or
+    one that is not a JSON object, keeps its row with null turns.  Columns with these names are replaced.
     """
-    marked = df.withColumn("layout", layout_fingerprint(field_paths(F.col(record))))
+    # Fields that no layout names, such as an id beside the messages, don't matter.
+    named = sorted({f for layout in layouts for f in layout.fields})
+    marked = df.withColumn("layout", layout_fingerprint(F.filter(
+        field_paths(F.col(record)), lambda path: path.isin(named))))
     turns = None
     for layout in layouts:
         known = F.col("layout") == layout_fingerprint(
@@ -117,6 +120,12 @@ def with_turns(df: DataFrame, record: str = "record",
         F.coalesce(t["text"], F.lit("")).alias("text"))))
 
 
+def unknown_records(df: DataFrame, record: str = "record",
+                    layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The rows of ``df`` whose record has no known layout, and so gives no turns."""
+    return with_turns(df, record, layouts).where("turns IS NULL").select(*df.columns)
+
+
 def escape(text: Column) -> Column:
     """``text`` without control strings; ``unescape`` gives it back."""
     for plain, code in ESCAPES:
@@ -174,8 +183,8 @@ def format_conversations(df: DataFrame, key: str = "conv_id", order: str = "turn
     """(key, parts, formatted) of each conversation, its records put in order.
 
     Equal places in the order are settled by role and text, so repeated rows
-    give repeated turns.  Records without known turns add none.  A conversation
-    becomes one text, so it has to fit in one row.
+    give repeated turns.  Records of unknown layouts add none; ``unknown_records``
+    finds them.  A conversation becomes one text, so it has to fit in one row.
     """
     placed = with_turns(df.select(key, order, record), record).select(
         key, F.struct(F.col(order).alias("at"), F.coalesce(

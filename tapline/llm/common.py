@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.session import workspace
+from tapline.sources.staging import staged as stored
 from tapline.sources.tables import table_path
 
 #: Word characters are all but the six ASCII white-space characters.
@@ -19,17 +19,6 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    Cuts lineage with files every executor can read, and gives the optimizer
-    the measured size, so it broadcasts the table only when it is small.
-    """
-    path = workspace(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once per row.
 

@@ -23,6 +23,8 @@ SYMBOLS = r"[#*$%&|<>]"
 WORDS_PER_MARK = 8
 #: Separators between short entries that make a line a navigation bar.
 NAVIGATION = r"(?:^|\s)[|>»•·](?=\s|$)"
+#: Only lines of at most so many words are boilerplate; a longer one is a paragraph.
+BOILERPLATE_WORDS = 30
 BOILERPLATE = (r"(?im)^[\x20\t]*(?:all rights reserved|licensed under |released under |copyright |©|"
                r"this (?:work|file) is licensed |accept (?:all )?cookies|cookie policy|"
                r"privacy policy|terms of (?:use|service)|sign up |log in|subscribe )")
@@ -44,7 +46,8 @@ def line_fails(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>]|[!?]{2,}"))
     bars = F.regexp_count(line, F.lit(NAVIGATION))
     return ((marks > 1) & (marks * WORDS_PER_MARK > words)) | (
-        (bars > 1) & (bars * WORDS_PER_MARK > words)) | line.rlike(BOILERPLATE)
+        (bars > 1) & (bars * WORDS_PER_MARK > words)) | (
+        (words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
 
 
 def repeated_lines(text: Column) -> Column:

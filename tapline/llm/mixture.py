@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.common import corpus_table, stored
+from tapline.llm.common import corpus_table, free_name, stored
 
 LEVELS = ("domain", "lang", "source")
 #: Target weights by level and value; values that aren't named weigh 1.
@@ -123,17 +123,19 @@ def select_mixture(docs: DataFrame, levels: dict[str, Column], weights: dict[str
     inside = Window.partitionBy("leaf").orderBy("place")
     ends = placed.join(cut, ["leaf", "span"]).select("leaf", "place", "room", F.sum("tokens").over(
         inside).alias("until")).where("until > room").groupBy("leaf").agg(F.min("place").alias("end"))
+    at, limit, size = (free_name(docs, n) for n in ("mixture_leaf", "mixture_limit", "mixture_tokens"))
     limits = stored(planned.join(ends, "leaf", "left").select(
-        F.col("leaf").alias("__leaf"), "passes", "part", "end"), "mixture-limits")
+        F.struct("passes", "part", "end").alias(limit), F.col("leaf").alias(at)), "mixture-limits")
     # Only the small table of limits meets the texts, and is broadcast if measured to be small.
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "tokens")]
-    doc = docs.select(*kept, leaf.alias("__leaf"), tokens.cast("long").alias("__tokens"))
-    last = F.xxhash64(F.lit(seed), "passes", F.col(key))
-    more = (F.col("part") > 0) & F.coalesce(last < F.col("end"), F.lit(True))
-    uses = F.col("passes") + more.cast("int")
-    return doc.join(limits, "__leaf").where(uses > 0).select(
+    doc = docs.select(*kept, leaf.alias(at), tokens.cast("long").alias(size))
+    limit = F.col(limit)
+    last = F.xxhash64(F.lit(seed), limit["passes"], F.col(key))
+    more = (limit["part"] > 0) & F.coalesce(last < limit["end"], F.lit(True))
+    uses = limit["passes"] + more.cast("int")
+    return doc.join(limits, at).where(uses > 0).select(
         *kept, F.explode(F.sequence(F.lit(0), uses - 1)).alias("epoch"),
-        F.col("__tokens").alias("tokens"))
+        F.col(size).alias("tokens"))
 
 
 def corpus_levels() -> dict[str, Column]:

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from tapline.llm.common import corpus_table, stored
 from tapline.session import ship_package
 
-#: At most so many vectors are fitted on; every vector is indexed.
-SAMPLE = 8192
+#: The number of parts grows with the square root of the number of vectors, so that both the
+#: parts to choose from and the vectors in one part stay few; a driver can learn MAX_PARTS.
+PART_GROWTH, MAX_PARTS = 30, 1024
+#: Vectors fitted on: so many, and more for many parts.  Every vector is indexed.
+SAMPLE, SAMPLE_PER_PART = 8192, 64
 GRAPH_NEIGHBOURS = 10
-VECTORS_PER_PART, MAX_PARTS = 1500, 256
 #: Share of the sample's true neighbours that the visited parts have to hold.
 TARGET = 0.94
 HIDDEN = 128
@@ -107,7 +109,7 @@ def fit_router(vectors: np.ndarray, parts: int, epochs: int = 40, seed: int = 3)
     near = graph(vectors, min(GRAPH_NEIGHBOURS, len(vectors) - 1))
     part = balanced_parts(vectors, near, parts)
     # The target of a row is where it and its neighbours are.
-    target = np.zeros((len(vectors), parts))
+    target = np.zeros((len(vectors), parts), np.float32)
     both = np.c_[np.arange(len(near)), near]
     np.add.at(target, (np.repeat(np.arange(len(near)), both.shape[1]), part[both].ravel()),
               1 / both.shape[1])
@@ -180,8 +182,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     if shape is None:
         return vectors.sparkSession.createDataFrame([], result)
     usable = usable.where(F.size("vector") == shape["size"])
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()
-    parts = max(1, min(MAX_PARTS, shape["count"] // VECTORS_PER_PART, len(sample) // 64))
+    parts = max(1, min(MAX_PARTS, int((shape["count"] / PART_GROWTH) ** 0.5)))
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, SAMPLE_PER_PART * parts)).select(
+        F.col("vector").cast("array<float>").alias("vector")).toPandas()
     router = fit_router(np.stack(sample["vector"]), parts)
 
     @F.pandas_udf("array<int>")

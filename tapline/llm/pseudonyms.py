@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.common import corpus_table, let
+from tapline.llm.common import corpus_table, free_name, let
 
 ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
@@ -27,7 +27,7 @@ DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d(?:[ .-]?\d){7,13}(?!\d)|"
          r"(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d|[.-]\d)")
 #: Access keys, and hexadecimal secrets of 32 digits or more.
-SECRET = r"\b(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,128})\b"
+SECRET = r"\b(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,})\b"
 KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "secret": SECRET, "phone": PHONE}
 #: Groups of digits, one space or hyphen apart, up to where another kind begins.  Cards are
 #: looked for among them, since other numbers may stand beside a card.
@@ -35,6 +35,8 @@ GROUP = r"\d++(?!-(?!\d))"
 KINDS["card"] = (r"(?<![\d-])(?=\d(?:[ -]?\d){12})" + GROUP
                  + f"(?:[ -](?!{'|'.join(KINDS.values())}){GROUP})*+")
 PERSONAL = "|".join(KINDS.values())
+#: So many numbers of four digits beside its cards make a row a table of numbers, not a list of cards.
+TABLE_NUMBERS = 4
 #: How cards are usually written.
 USUAL_CARD = r"^[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{3}([ -])\d{6}\2\d{4,5})$"
 CARD_DIGITS = (13, 19)
@@ -123,6 +125,8 @@ def card_pieces(found: Column) -> Column:
 
     A card is one or more whole groups with a right check digit.  One in a usual
     form goes before others that overlap it, then the first, then the longest.
+    In a long row of four-digit numbers only unbroken numbers count, since one in
+    ten runs of groups has a right check digit by chance.
     """
     def end(cards: Column, i: Column) -> Column:
         return F.coalesce(F.get(cards, i)["at"] - F.get(cards, i)["less"], F.lit(0))
@@ -146,6 +150,11 @@ def card_pieces(found: Column) -> Column:
         return F.aggregate(cards, none, lambda kept, c: F.when(
             end(kept, F.size(kept) - 1) <= c["at"], F.concat(kept, F.array(c))).otherwise(kept))
 
+    def likely(groups: Column, cards: Column) -> Column:
+        fours = F.size(F.filter(groups, lambda g: g.rlike(r"^[ -]?\d{4}$")))
+        taken = F.aggregate(cards, F.lit(0), lambda n, c: n - c["less"])
+        return F.filter(cards, lambda c: (c["less"] == -1) | (fours - taken < TABLE_NUMBERS))
+
     def cut(groups: Column, cards: Column) -> Column:
         between = lambda a, b: F.array_join(F.slice(groups, a + 1, b - a), "")
         mark = lambda c: F.regexp_extract(F.get(groups, c["at"]), "^[ -]?", 0)
@@ -155,7 +164,7 @@ def card_pieces(found: Column) -> Column:
             F.array(between(end(cards, F.size(cards) - 1), F.size(groups))))
 
     return let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)),
-               lambda groups: let(let(cards(groups), apart), lambda c: cut(groups, c)))
+               lambda groups: let(let(let(cards(groups), apart), lambda c: likely(groups, c)), lambda c: cut(groups, c)))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -227,10 +236,11 @@ def with_pseudonyms(df: DataFrame, key: str, text: str = "text",
     found = F.regexp_extract_all(F.col(text), F.lit(PERSONAL), F.lit(0))
     result = let(found, lambda m: F.when(F.size(m) > 0, changed(m)).otherwise(
         F.struct(F.col(text).alias("text"), F.lit(0).alias("n"))))
-    packed = df.select("*", F.inline(F.array(F.struct(result.alias("__personal")))))
-    columns = [F.col("__personal.text").alias(c) if c == text else F.col(f"`{c}`")
+    name = free_name(df, "personal")
+    packed = df.select("*", F.inline(F.array(F.struct(result.alias(name)))))
+    columns = [F.col(f"{name}.text").alias(c) if c == text else F.col(f"`{c}`")
                for c in df.columns if c != count]
-    return packed.select(*columns, *([F.col("__personal.n").alias(count)] if count else []))
+    return packed.select(*columns, *([F.col(f"{name}.n").alias(count)] if count else []))
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "tapline") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Texts are cut into words, which no piece crosses, and every distinct word of a
 batch is encoded once.  Words of equal length form a matrix of characters and
-advance together, one end position at a time:
+advance together, one end position at a time; the few very long ones, such as
+text without spaces, advance with others about as long:
 
 * polynomial hashes of all substrings that end there probe the sorted hashes
   of the vocabulary, which gives the candidate pieces;
@@ -36,6 +37,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Encoded words remembered per Python worker, some 100 MB, and texts encoded at a time.
 MAX_WORDS = 400_000
 TEXTS = 500
+#: Words up to this length advance with equally long ones only.
+SHORT = 24
 #: The rank of a merge that never happens.
 LATE = np.int64(1) << 40
 
@@ -59,6 +62,7 @@ class PieceCoder:
                     self.blanks[len(piece)] = i
                 else:
                     plain.append(i)
+        self.sizes = np.array([len(p) for p in self.pieces])
         self.is_byte = {int(i): b for b, i in enumerate(self.byte_ids)}
         # What each piece decodes to; bytes beyond ASCII have to be joined first.
         self.texts = [chr(self.is_byte[i]) if i in self.is_byte else piece.replace(SPACE, " ")
@@ -140,33 +144,38 @@ class PieceCoder:
         return result
 
     def viterbi(self, words: list[str]) -> list[bytes]:
-        """Piece ids, as 32-bit numbers, of words of one length, all of known characters."""
+        """Piece ids, as 32-bit numbers, of words of known characters, the longest first.
+
+        Words advance together, and each one leaves at its end.
+        """
+        sizes = np.array([len(w) for w in words])
         n, length = len(words), len(words[0])
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, length)
+        chars = np.frombuffer("".join([w.ljust(length) for w in words]).encode("utf-32-le"), np.uint32)
+        chars = chars.reshape(n, length)
         hashes = np.zeros((length + 1, n), np.uint64)
         for j in range(length):
             hashes[j + 1] = hashes[j] * BASE + chars[:, j] + np.uint64(1)
         last = np.full((length + 1, n), -1, np.int64)  # back pointers: the piece that ends here
         reached = np.zeros((length + 1, n), bool)
         reached[0] = True
+        going = np.searchsorted(-sizes, -np.arange(length + 1), side="right")  # words that long
         for j in range(1, length + 1):
-            first = max(0, j - self.longest)
-            spans = hashes[j] - hashes[first:j] * self.powers[j - first:0:-1, None]
+            first, on = max(0, j - self.longest), going[j]
+            spans = hashes[j, :on] - hashes[first:j, :on] * self.powers[j - first:0:-1, None]
             at = np.minimum(np.searchsorted(self.keys, spans), len(self.keys) - 1)
-            start, row = np.nonzero((self.keys[at] == spans) & reached[first:j])
+            start, row = np.nonzero((self.keys[at] == spans) & reached[first:j, :on])
             piece = self.key_ids[at[start, row]]
             fits = self.unmerged(last[start + first, row], piece)
             # The score of a start position: 1 plus the piece if the path fits, else 0.
-            score = np.zeros((j - first, n), np.int64)
+            score = np.zeros((j - first, on), np.int64)
             score[start[fits], row[fits]] = piece[fits] + 1
             best = score.max(axis=0)
-            last[j], reached[j] = best - 1, best > 0
-        sizes = np.array([len(p) for p in self.pieces])
-        ends, rows, found = np.full(n, length), np.arange(n), []
+            last[j, :on], reached[j, :on] = best - 1, best > 0
+        ends, rows, found = sizes.copy(), np.arange(n), []
         while len(rows):
             piece = last[ends[rows], rows]
             found.append((rows, piece))
-            ends[rows] -= sizes[piece]
+            ends[rows] -= self.sizes[piece]
             rows = rows[ends[rows] > 0]
         rows = np.concatenate([r for r, _ in found[::-1]])
         ids = np.concatenate([p for _, p in found[::-1]]).astype(np.int32)
@@ -202,8 +211,13 @@ class PieceCoder:
                 if isinstance(part, str) and part:
                     stretches.setdefault(len(part), {})[part] = None
         coded: dict[str, bytes] = {}
+        # Short words advance with those of their length, the few long ones with others about as long.
+        together: dict[int, dict[str, None]] = {}
         for length, group in stretches.items():
-            texts, step = list(group), max(1, 2_000_000 // (length * self.longest))
+            together.setdefault(length if length <= SHORT else SHORT + length.bit_length(), {}).update(group)
+        for group in together.values():
+            texts = sorted(group, key=len, reverse=True)
+            step = max(1, 2_000_000 // (len(texts[0]) * self.longest))
             for i in range(0, len(texts), step):
                 coded.update(zip(texts[i:i + step], self.viterbi(texts[i:i + step])))
         self.cache.update((word, coded[text]) for word, text in whole_words.items())

@@ -37,6 +37,7 @@ LOOKALIKES = dict(zip("0134578", "oieastb")) | dict(zip(
 
 #: At most so many labelled documents of each kind are read to learn from.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 4_000
+#: Stems of these lengths are learned, and the so many most telling ones are considered; None considers all.
 STEM_LETTERS = range(4, 11)
 MAX_STEMS = 2_000
 #: A stem has to be this telling (chance reaches it once in some ten million stems), and
@@ -52,6 +53,9 @@ class Folding(dict):
 
     def __missing__(self, point: int) -> str:
         char = chr(point)
+        if unicodedata.category(char) in ("Mn", "Me", "Cf"):  # accents of their own, invisible signs
+            self[point] = ""
+            return ""
         plain = unicodedata.normalize("NFKD", char)[0].lower()
         plain = LOOKALIKES.get(plain, plain)
         self[point] = plain if plain.isalpha() and len(plain) == 1 else " "
@@ -62,7 +66,7 @@ FOLDING = Folding()
 
 
 def fold(text: str | None) -> str:
-    """``text`` in plain lower-case letters and spaces, as long as the lowered text."""
+    """``text`` in plain lower-case letters and spaces."""
     return (text or "").lower().translate(FOLDING)
 
 
@@ -103,10 +107,16 @@ class Matcher:
         found = list(self.automaton.iter(folded))
         if not found:
             return 0.0, 0.0
-        exempt = [(end - size, end) for end, (size, weight) in found if weight is None]
-        weight = sum(w for end, (size, w) in found if w is not None and not any(
-            a <= end - size + 1 and end <= b for a, b in exempt))
-        return math.log1p(weight), math.log1p(100 * weight / len(folded.split()))
+        # In the order of their starts: what ends before the furthest exception so far is inside one.
+        spans = sorted((end - size + (weight is not None), end, weight is None, weight or 0.0)
+                       for end, (size, weight) in found)
+        total, exempt = 0.0, -1
+        for _, end, exception, weight in spans:
+            if exception:
+                exempt = max(exempt, end)
+            elif end > exempt:
+                total += weight
+        return math.log1p(total), math.log1p(100 * total / len(folded.split()))
 
     def score(self, text: str | None) -> float:
         x, y = self.measures(text)
@@ -128,29 +138,32 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
             F.col("doc_id").alias("labelled"), "toxic").orderBy(order, "doc_id").limit(most)
         picked = part if picked is None else picked.unionByName(part)
     picked = F.broadcast(stored(picked, "toxicity-labels"))  # bounded by the two limits
-    return stored(docs.join(picked, docs["doc_id"] == picked["labelled"]).select(
+    texts = docs.select("doc_id", "text")
+    return stored(texts.join(picked, F.col("doc_id") == F.col("labelled")).select(
         "text", "toxic"), "toxicity-sample")
 
 
-def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stem_counts(batches: Iterator[pa.RecordBatch], letters: range) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of a task each word stem occurs."""
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             counts[toxic].update({w[:n] for w in set(fold(text).split())
-                                  for n in STEM_LETTERS if n <= len(w)})
+                                  for n in letters if n <= len(w)})
     for toxic, stems in counts.items():
         yield pa.RecordBatch.from_arrays([
             pa.array(list(stems), pa.string()), pa.array([toxic] * len(stems), pa.int32()),
             pa.array(list(stems.values()), pa.int64())], ["stem", "toxic", "n"])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, letters: range = STEM_LETTERS,
+                  most: int | None = MAX_STEMS) -> Lexicon:
     """Lexicon from labelled documents; without enough of them, the built-in one.
 
     A stem enters if it occurs more often in toxic documents than chance allows
     among all stems tried, and almost never in clean ones.  Its weight is the
-    logarithm of the ratio of its frequencies.
+    logarithm of the ratio of its frequencies.  ``letters`` are the lengths of
+    stems tried, and the ``most`` telling ones are considered (None: all).
     """
     ship_package(docs.sparkSession)
     sample = _labelled_sample(docs, labels)
@@ -158,7 +171,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return base_lexicon()
-    stems = sample.mapInArrow(_stem_counts, "stem string, toxic int, n long").groupBy(
+    stems = sample.mapInArrow(lambda batches: _stem_counts(batches, letters), "stem string, toxic int, n long").groupBy(
         "stem").agg(F.sum(F.expr("IF(toxic = 1, n, 0)")).alias("toxic"),
                     F.sum(F.expr("IF(toxic = 0, n, 0)")).alias("clean"))
     share = toxic / (toxic + clean)
@@ -166,15 +179,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     evidence = F.expr(f"""toxic * ln(toxic / (toxic + clean) / {share}D)
         + IF(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D))""")
     weight = F.expr(f"ln((toxic + 0.5D) / {toxic + 1}D * {clean + 1}D / (clean + 0.5D))")
-    found = stems.select("stem", weight.alias("weight"), F.round(evidence, 6).alias("evidence")
+    telling = stems.select("stem", weight.alias("weight"), F.round(evidence, 6).alias("evidence")
                          ).where(f"evidence > {MIN_EVIDENCE} AND weight > {MIN_WEIGHT}").orderBy(
-        F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect()
+        F.desc("evidence"), F.desc(F.length("stem")), "stem")
+    found = (telling if most is None else telling.limit(most)).collect()
     weights = {word: 3.0 for word in INSULTS}
-    weights |= _needed({r["stem"]: r["weight"] for r in found}, sample, share)
+    weights |= _needed({r["stem"]: r["weight"] for r in found}, sample, share, letters)
     return _calibrated(Lexicon(weights), sample)
 
 
-def _needed(stems: dict[str, float], sample: DataFrame, share: float) -> dict[str, float]:
+def _needed(stems: dict[str, float], sample: DataFrame, share: float, letters: range) -> dict[str, float]:
     """The stems that mark toxic documents which no insult or stronger stems mark well.
 
     Without this step, the rare words of a document that was copied many times
@@ -187,7 +201,7 @@ def _needed(stems: dict[str, float], sample: DataFrame, share: float) -> dict[st
             rows = []
             for text in batch["text"].to_pylist():
                 words = set(fold(text).split())
-                heads = {w[:n] for w in words for n in STEM_LETTERS if n <= len(w)}
+                heads = {w[:n] for w in words for n in letters if n <= len(w)}
                 rows.append([columns[h] for h in heads & columns.keys()])
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())),
                                               batch["toxic"]], ["stems", "toxic"])

@@ -1,5 +1,8 @@
 """Chat layouts, reversible formatting, and recall of the vector search."""
 
+import hashlib
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def test_formatting_is_reversible(spark):
 
 
 def test_recall_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "VECTORS_PER_PART", 300)
+    monkeypatch.setattr(neighbours, "PART_GROWTH", 60)
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 1, (12, 8))[rng.integers(0, 12, 1500)] * 3 + rng.normal(0, 1, (1500, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
@@ -55,3 +58,38 @@ def test_recall_and_odd_vectors(spark, monkeypatch):
         hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(apart)[:10].tolist()))
     assert len(found) == 150 and hits >= 135
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+    scores = [(r.query_id, r["rank"], r.vec_id, r.score) for r in found]
+    assert all(abs(score - np.linalg.norm(vectors[q] - vectors[v])) < 1e-12 for q, _, v, score in scores)
+    for query in {r.query_id for r in found}:
+        own = sorted((rank, score, v) for q, rank, v, score in scores if q == query)
+        assert [r for r, *_ in own] == list(range(1, 11)) and own == sorted(own, key=lambda r: r[1:])
+
+
+def test_fields_that_no_layout_names_are_ignored(spark):
+    # The chat records are made up for the test.
+    records = ['{"id": 7, "messages": [{"role": "user", "content": "q", "name": "x"}], "tags": ["a"]}',
+               '{"prompt": "q", "completion": "a", "source": {"url": "u"}}', '{"question": "q"}']
+    rows = spark.createDataFrame(list(enumerate(records)), "conv_id int, record string")
+    turns = [r.turns for r in chat_format.with_turns(rows).orderBy("conv_id").collect()]
+    assert [t and [tuple(x) for x in t] for t in turns] == [[("user", "q")], [("user", "q"), ("assistant", "a")], None]
+    assert [r.conv_id for r in chat_format.unknown_records(rows).collect()] == [2]
+
+
+def test_digests_equal_a_plain_version(spark):
+    # The turns are made up for the test.
+    draw = random.Random(6)
+    rows = [(c, t, draw.choice(["user", "assistant", "system"]), draw.choice([None, "", "a\n### b", "\\t </turn>", "é🙂 ok"]))
+            for c in range(30) for t in range(draw.randrange(1, 9))]
+    rows += rows[:5] + [(None, 1, "assistant", "x"), (99, None, "user", "no place")]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").select(
+        "conv_id", "turn", F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for conversation in {r[0] for r in rows}:
+        own = sorted((r[1] or -1, r[2], r[3] or "") for r in rows if r[0] == conversation)
+        learned = "".join(text for _, role, text in own if role == "assistant")
+        expected.append((conversation, len(own), digest("".join(f"{role}\n{text}\n" for _, role, text in own)),
+                         len(learned), digest(learned)))
+    found = chat_format.formatted_digests(chat_format.format_conversations(df)).drop("formatted_chars").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    assert chat_format.format_conversations(df.limit(0)).count() == 0
