@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.jsontext import record_fields, record_values
@@ -57,16 +55,16 @@ def job_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents(read_table(spark, tables_dir, "runs"), read_table(spark, tables_dir, "monitor_events"))
 
 
-def lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key the least ``value`` that at least half of its rows don't exceed.
+def lower_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per ``key`` the least ``value`` that at least half of its rows don't exceed.
 
-    Equal values are counted first, so the windows run over distinct values.
+    Equal values are counted first, and the counts summed up by ranges of the
+    order, so a key that most rows share is not handled by one task.
     """
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    so_far = F.sum("_n").over(Window.partitionBy(*keys).orderBy(value))
-    total = F.sum("_n").over(Window.partitionBy(*keys))
-    return counts.select(*keys, value, (2 * so_far >= total).alias("_half")).where("_half").groupBy(*keys).agg(
-        F.min(value).alias(name))
+    counts = df.groupBy(key, value).agg(F.count("*").alias("_n"))
+    so_far = with_running(counts, [F.col(key), F.col(value)], _sum=F.col("_n"))
+    sizes = so_far.groupBy(key).agg(F.min(F.col("_sum") - F.col("_n")).alias("_before"), F.sum("_n").alias("_all"))
+    return so_far.join(sizes, key).where("2 * (_sum - _before) >= _all").groupBy(key).agg(F.min(value).alias(name))
 
 
 def unusual_volumes(runs: DataFrame, events: DataFrame) -> DataFrame:
@@ -76,9 +74,9 @@ def unusual_volumes(runs: DataFrame, events: DataFrame) -> DataFrame:
     # As text, equal settings are equal even where they are NULL.
     sized = staged(runs.select("run_id", "job", "started_at", F.to_json(
         F.struct("job", "page_cap", "per_page")).alias("settings")).join(records, "run_id"), "run-volumes")
-    usual = sized.join(lower_median(sized, ["settings"], "records", "usual"), "settings").withColumn(
+    usual = sized.join(lower_median(sized, "settings", "records", "usual"), "settings").withColumn(
         "off", F.abs(F.col("records") - F.col("usual")))
-    spread = lower_median(usual, ["settings"], "off", "spread")
+    spread = lower_median(usual, "settings", "off", "spread")
     return usual.join(spread, "settings").where(F.col("off") > UNUSUAL * F.col("spread")).select(
         "run_id", "job", "started_at", "records", "usual", "spread")
 
