@@ -27,7 +27,7 @@ from tapline.streaming import pages as page_streams
 
 JOBS = {
     fn.__name__: fn for fn in (
-        gold.gold_counts, gold.gold_counts_standardized, gold.gold_counts_clean,
+        gold.gold_counts, gold.gold_counts_standardized, gold.gold_counts_clean, gold.gold_subtotals,
         cleaning.alias_brazil, cleaning.restrict_brewery_type, cleaning.standardize_listings,
         cleaning.fill_brewery_type, cleaning.extract_state_code, cleaning.fill_country,
         cleaning.alias_united_states, cleaning.clean_silver,
@@ -57,8 +57,10 @@ JOBS = {
         live.fetch_listings,
         upkeep.brewery_census, upkeep.bronze_log_compaction, upkeep.recover_cut_extracts,
         arrivals.landing_audit, arrivals.late_batch_report, arrivals.late_event_report,
+        arrivals.monthly_event_lateness,
         breweries.duplicate_breweries, breweries.nearest_breweries, breweries.restore_missing_ids,
         incidents.job_incidents, incidents.volume_anomalies, incidents.extract_changes,
+        incidents.event_success_asof,
         failures.open_failures_stream,
         streams.bronze_log_stream_to_silver, streams.gold_counts_stream,
         streams.run_summary_stream, streams.alert_feed_stream,

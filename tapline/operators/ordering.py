@@ -1,33 +1,54 @@
-"""Ranks and running sums over a whole table in order, computed by many tasks.
+"""Ranks, running sums and last values over a whole table in order, computed by many tasks.
 
 A window over an unpartitioned table runs in one task, and one over a hot key
-nearly so.  Here the table is sorted by ranges, every range sums its own rows,
-and the sums of all earlier ranges, one row each, are added.
+nearly so.  Here the table is sorted by ranges, every range handles its own rows,
+and what follows from all earlier ranges, one row each, is added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapline.sources.staging import staged
 
 
+def _ordered(df: DataFrame, order: Sequence[Column], columns: dict[str, Column]) -> DataFrame:
+    """``df`` sorted by ranges, with ``columns``, its range (_part) and its place in the order."""
+    return staged(df.orderBy(*order).withColumns({f"_{n}": c for n, c in columns.items()}).withColumn(
+        "_place", F.monotonically_increasing_id()), "ordered").withColumn("_part", F.shiftright("_place", 33))
+
+
+def _earlier_ranges() -> WindowSpec:
+    """All ranges before this one; with one row per range, a single task may order them."""
+    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far() -> WindowSpec:
+    """The rows of this range up to this one."""
+    return Window.partitionBy("_part").orderBy("_place")
+
+
 def with_running(df: DataFrame, order: Sequence[Column], **sums: Column) -> DataFrame:
     """``df`` with the sum of each of ``sums`` over all rows up to this one in ``order``.
 
     A sum of ones is the row's rank.  Rows that ``order`` leaves equal are taken
     in any order, and counted apart.
     """
-    place, part = "_place", F.shiftright("_place", 33)
-    rows = staged(df.orderBy(*order).withColumns({f"_{n}": c for n, c in sums.items()}).withColumn(
-        place, F.monotonically_increasing_id()), "ordered")
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range of the sort.
-    earlier = rows.groupBy(part.alias("_part")).agg(*(F.sum(f"_{n}").alias(n) for n in sums)).select(
-        "_part", *(F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_before_{n}") for n in sums))
-    so_far = Window.partitionBy("_part").orderBy(place)
-    return rows.withColumn("_part", part).join(earlier, "_part").select(*df.columns, *(
-        (F.sum(f"_{n}").over(so_far) + F.col(f"_before_{n}")).alias(n) for n in sums))
+    rows = _ordered(df, order, sums)
+    earlier = rows.groupBy("_part").agg(*(F.sum(f"_{n}").alias(n) for n in sums)).select(
+        "_part", *(F.coalesce(F.sum(n).over(_earlier_ranges()), F.lit(0)).alias(f"_before_{n}") for n in sums))
+    return rows.join(earlier, "_part").select(*df.columns, *(
+        (F.sum(f"_{n}").over(_so_far()) + F.col(f"_before_{n}")).alias(n) for n in sums))
+
+
+def with_latest(df: DataFrame, order: Sequence[Column], **values: Column) -> DataFrame:
+    """``df`` with the last of each of ``values`` that isn't NULL, up to this row in ``order``."""
+    rows = _ordered(df, order, values)
+    last = {n: F.max_by(f"_{n}", F.when(F.col(f"_{n}").isNotNull(), F.col("_place"))) for n in values}
+    earlier = rows.groupBy("_part").agg(*(c.alias(n) for n, c in last.items())).select(
+        "_part", *(F.last(n, ignorenulls=True).over(_earlier_ranges()).alias(f"_before_{n}") for n in values))
+    return rows.join(earlier, "_part").select(*df.columns, *(F.coalesce(
+        F.last(f"_{n}", ignorenulls=True).over(_so_far()), f"_before_{n}").alias(n) for n in values))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.operators.lateness import daily_lateness, lateness_quantiles
 from tapline.operators.runlog import PROCESSED, unique_events, utc_day
+from tapline.session import workspace
+from tapline.sources.layers import overwrite_parquet
 from tapline.sources.tables import read_table
 
 # Jobs whose runs land bronze data.
@@ -61,20 +64,32 @@ def late_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appends.groupBy("day").agg(F.count(F.lit(1)).alias("appends"), *lateness_summary())
 
 
-def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per job and UTC day: monitoring events and how late their first delivery was."""
+def event_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring events by job and UTC day, with their deliveries and how late the first one was."""
     events = unique_events(read_table(spark, tables_dir, "monitor_events")
                            .select("event_id", "job", "ts"))
     first = (read_table(spark, tables_dir, "event_deliveries").groupBy("event_id")
              .agg(F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("deliveries")))
-    arrived = (events.join(first, "event_id")
-               .select("job", utc_day(F.col("ts")).alias("day"), "arrived_at", "deliveries",
-                       lateness(F.col("arrived_at"), F.col("ts")).alias("late_s")))
-    return arrived.groupBy("job", "day").agg(
+    return (events.join(first, "event_id")
+            .select("job", utc_day(F.col("ts")).alias("day"), "arrived_at", "deliveries",
+                    lateness(F.col("arrived_at"), F.col("ts")).alias("late_s")))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and UTC day: monitoring events and how late their first delivery was."""
+    return event_arrivals(spark, tables_dir).groupBy("job", "day").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("deliveries") >= 2).alias("redelivered"), *lateness_summary())
 
 
+def monthly_event_lateness(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per job and month: how late events came, from daily sketches that stay in ``out_dir``."""
+    path = f"{out_dir or workspace(spark, 'lateness')}/daily"
+    overwrite_parquet(daily_lateness(event_arrivals(spark, tables_dir)), path)
+    daily = spark.read.parquet(path).withColumn("month", F.trunc("day", "month"))
+    return lateness_quantiles(daily, "job", "month")
+
+
 LANDING_AUDIT_SQL = """
 WITH e AS (SELECT run_id, sum(coalesce(n_rows, 0))::BIGINT AS reported
            FROM (SELECT DISTINCT event_id, run_id, n_rows FROM monitor_events

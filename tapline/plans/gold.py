@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapline.operators import cleaning
 from tapline.plans.cleaning import CLEAN_SILVER_SQL, STANDARDIZE_LISTINGS_SQL
 from tapline.operators.gold import gold_counts as count_groups
+from tapline.operators.gold import gold_subtotals as with_totals
 from tapline.schemas import GOLD_SCHEMA
 from tapline.session import workspace
 from tapline.sources.layers import overwrite_parquet, scan_layer
@@ -35,6 +36,11 @@ def gold_counts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_groups(cleaning.clean_silver(silver_listings(spark, tables_dir)))
 
 
+def gold_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold over cleaned silver, with totals per country and state, per country and over all."""
+    return with_totals(gold_counts_clean(spark, tables_dir))
+
+
 _GOLD_SQL = ("SELECT country, state, brewery_type, count(*)::BIGINT AS count "
              "FROM ({src}) GROUP BY country, state, brewery_type")
 
@@ -46,3 +52,8 @@ def _gold_sql(src: str) -> str:
 GOLD_COUNTS_SQL = _gold_sql("SELECT country, state, brewery_type FROM bronze_log")
 GOLD_COUNTS_STANDARDIZED_SQL = _gold_sql(STANDARDIZE_LISTINGS_SQL)
 GOLD_COUNTS_CLEAN_SQL = _gold_sql(CLEAN_SILVER_SQL)
+GOLD_SUBTOTALS_SQL = f"""
+SELECT country, state, brewery_type, (3 - bit_count(grouping_id(country, state, brewery_type)))::INT AS level,
+  count(*)::BIGINT AS count
+FROM ({CLEAN_SILVER_SQL}) GROUP BY ROLLUP (country, state, brewery_type)
+"""

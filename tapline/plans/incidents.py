@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.jsontext import record_fields, record_values
-from tapline.operators.ordering import with_running
-from tapline.operators.runlog import ERROR, PROCESSED, SUCCESS
+from tapline.operators.ordering import with_latest, with_running
+from tapline.operators.runlog import ERROR, PROCESSED, SUCCESS, unique_events
 from tapline.plans.extract import PAGE_LISTINGS_SQL
 from tapline.sources import pages as page_ops
 from tapline.sources.staging import staged
@@ -118,6 +118,32 @@ def extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_changes(read_table(spark, tables_dir, "fetch_pages"), read_table(spark, tables_dir, "runs"))
 
 
+def successes_before(events: DataFrame) -> DataFrame:
+    """Every event with the last success of its job before it.
+
+    A success at the event's own time doesn't count.  Of successes at the same
+    time, the one of the highest run is named.  Events are sorted by ranges and
+    each range takes over the last success from those before it, so a job with
+    a long history is not handled by one task.
+    """
+    events = unique_events(events.select("event_id", "job", "run_id", "kind", "ts"))
+    successes = events.where((F.col("kind") == SUCCESS) & F.col("ts").isNotNull()).groupBy("job", "ts").agg(
+        F.max("run_id").alias("run_id")).withColumn("success", F.struct("job", "run_id", "ts"))
+    # At equal times the successes come last, after the events that they don't precede.
+    timeline = with_latest(events.unionByName(successes, allowMissingColumns=True), [
+        F.col("job"), F.col("ts"), F.col("success").isNotNull()], last=F.col("success"))
+    last = F.when(F.col("last.job").eqNullSafe(F.col("job")), F.col("last"))
+    return timeline.where("success IS NULL").withColumn("last", last).select(
+        "event_id", "job", "run_id", "kind", "ts", F.col("last.run_id").alias("success_run"),
+        F.col("last.ts").alias("success_at"), F.floor(
+            (F.unix_micros("ts") - F.unix_micros("last.ts")) / F.lit(1_000_000)).cast("bigint").alias("since_s"))
+
+
+def event_success_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each job had gone without success when an event was logged."""
+    return successes_before(read_table(spark, tables_dir, "monitor_events"))
+
+
 JOB_INCIDENTS_SQL = """
 WITH ok AS (SELECT run_id, min(ts) AS ok_ts FROM monitor_events WHERE kind = 'success' GROUP BY run_id),
 r AS (SELECT runs.*, ok_ts, count(ok_ts) OVER (PARTITION BY job ORDER BY started_at, run_id) AS series
@@ -156,3 +182,13 @@ FROM (SELECT turn, id, 'added' AS change FROM (SELECT turn, id FROM h EXCEPT SEL
       UNION ALL SELECT turn, id, 'removed' FROM (SELECT turn + 1 AS turn, id FROM h EXCEPT SELECT turn, id FROM h)) x
 JOIN c b USING (turn) JOIN c a ON a.turn = b.turn - 1
 """
+
+EVENT_SUCCESS_ASOF_SQL = """
+WITH e AS (SELECT DISTINCT event_id, job, run_id, kind, ts FROM monitor_events),
+s AS (SELECT job, ts, max(run_id) AS run_id FROM e WHERE kind = 'success' AND ts IS NOT NULL GROUP BY job, ts),
+p AS (SELECT event_id, max(s.ts) AS success_at FROM e JOIN s ON s.job IS NOT DISTINCT FROM e.job AND s.ts < e.ts
+      GROUP BY event_id)
+SELECT e.event_id, e.job, e.run_id, e.kind, e.ts, s.run_id AS success_run, success_at,
+  floor((epoch_us(e.ts) - epoch_us(success_at)) / 1000000)::BIGINT AS since_s
+FROM e LEFT JOIN p USING (event_id) LEFT JOIN s ON s.job IS NOT DISTINCT FROM e.job AND s.ts = success_at
+"""

@@ -1,10 +1,10 @@
-"""Running sums over many ranges equal a plain loop."""
+"""Running sums and last values over many ranges equal a plain loop."""
 
 import random
 
 from pyspark.sql import functions as F
 
-from tapline.operators.ordering import with_running
+from tapline.operators.ordering import with_latest, with_running
 
 
 def test_running_sums(spark):
@@ -19,3 +19,18 @@ def test_running_sums(spark):
         expected.append((k, g, v, rank, total))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert with_running(df.where("k < 0"), [F.col("k")], rank=F.lit(1)).count() == 0
+
+
+def test_latest_values(spark):
+    draw = random.Random(2)
+    # Long stretches without a value reach across whole ranges.
+    rows = [(i, i if draw.random() < 0.002 else None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(7)
+    found = with_latest(df, [F.col("k")], seen=F.col("v"))
+    assert found.columns == ["k", "v", "seen"]
+    seen, expected = None, []
+    for k, v in rows:
+        seen = seen if v is None else v
+        expected.append((k, v, seen))
+    assert sorted(map(tuple, found.collect())) == expected
+    assert with_latest(df.where("k < 0"), [F.col("k")], seen=F.col("v")).count() == 0
