@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline.llm.common import corpus_table, free_name, stored
+from tapline.operators.ordering import with_running
 
 LEVELS = ("domain", "lang", "source")
 #: Target weights by level and value; values that aren't named weigh 1.
@@ -47,7 +48,8 @@ def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict[str,
     At each node, from the root down, the children share the node's budget in
     proportion to weight, none more than ``epochs`` times its tokens.  With the
     children ordered by capacity over weight, those that fill up come first, and
-    the others divide what is left.
+    the others divide what is left.  The order is summed up by ranges, so a node
+    may have any number of children.
     """
     def node(depth: int) -> Column:
         return F.xxhash64(F.lit(depth), *(F.coalesce(F.col(c).cast("string"), F.lit("\0null"))
@@ -61,19 +63,20 @@ def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict[str,
         children = children.withColumn("given", F.lit(budget)) if budgets is None else (
             children.join(budgets.select(F.col("node").alias("above"),
                                          F.col("budget").alias("given")), "above"))
-        order = Window.partitionBy("above").orderBy(F.col("room") / F.col("weight"), "node")
-        before = order.rowsBetween(Window.unboundedPreceding, -1)
-        on = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        children = with_running(
+            children.withColumn("weight", _weight("value", weights.get(level, {}))).withColumn(
+                "fill", F.col("room") / F.col("weight")),
+            [F.col("above"), F.col("fill"), F.col("node")], rooms=F.col("room"), weights=F.col("weight"))
+        # Sums run over all nodes; what stood before a node's first child is taken off.
+        sums = children.groupBy("above").agg(
+            F.min(F.col("rooms") - F.col("room")).alias("rooms_before"), F.max("weights").alias("weights_end"))
+        left = F.greatest(F.col("given") - (F.col("rooms") - F.col("room") - F.col("rooms_before")), F.lit(0.0))
+        share = left / (F.col("weights_end") - F.col("weights") + F.col("weight"))
         # The first child that doesn't fill up sets the share of all after it.
-        fits = F.col("room") > F.col("left") * F.col("weight") / F.col("rest")
-        budgets = children.withColumn("weight", _weight("value", weights.get(level, {}))).withColumns({
-            "left": F.greatest(F.col("given") - F.coalesce(F.sum("room").over(before), F.lit(0.0)),
-                               F.lit(0.0)),
-            "rest": F.sum("weight").over(on),
-        }).withColumn("share", F.first(F.when(fits, F.col("left") / F.col("rest")),
-                                       ignorenulls=True).over(so_far)).select(
-            "node", F.coalesce(F.least("room", F.col("share") * F.col("weight")), "room").alias("budget"))
+        shares = children.join(sums, "above").groupBy("above").agg(F.min(F.when(
+            F.col("fill") > share, F.struct("fill", "node", share.alias("share"))))["share"].alias("share"))
+        budgets = children.join(shares, "above").select("node", F.coalesce(
+            F.least("room", F.col("share") * F.col("weight")), "room").alias("budget"))
     return leaves.withColumn("node", node(len(levels))).join(budgets, "node").drop("node")
 
 

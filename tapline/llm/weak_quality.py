@@ -63,18 +63,20 @@ def label_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
 
     ``patterns`` has a row of votes per pattern.  Bad documents are bad in different
     ways, so there is a kind of bad document for each heuristic besides the good
-    ones.  A heuristic is described by how often it accuses documents of each kind;
-    these rates and the kinds of the documents are estimated in turn.
+    ones.  A heuristic is described by how often it accuses documents of each kind
+    rather than clear them; these rates and the kinds of the documents are estimated
+    in turn.  Where a heuristic abstains, it says nothing about the document.
     """
-    accused = (patterns == BAD).astype(float)
+    accused, cleared = (patterns == BAD).astype(float), (patterns == GOOD).astype(float)
     kinds = np.c_[accused.sum(axis=1) == 0, accused]
     kinds = kinds / kinds.sum(axis=1, keepdims=True)
     for _ in range(rounds):
         weight = kinds * counts[:, None]
         sizes = weight.sum(axis=0)
-        rates = (weight.T @ accused + 0.01) / (sizes[:, None] + 0.02)
+        against, total = weight.T @ accused, weight.T @ (accused + cleared)
+        rates = (against + 0.01) / (total + 0.02)
         level = np.log((sizes + 0.01) / (counts.sum() + 0.1)) + (
-            accused @ np.log(rates).T + (1 - accused) @ np.log(1 - rates).T)
+            accused @ np.log(rates).T + cleared @ np.log(1 - rates).T)
         new = np.exp(level - level.max(axis=1, keepdims=True))
         new /= new.sum(axis=1, keepdims=True)
         change, kinds = np.abs(new - kinds).max(), new
