@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.jsontext import PAGE_EMPTY, PAGE_FAILED, PAGE_OK
+from tapline.operators.ordering import with_previous
 from tapline.operators.runlog import per_run_outcome, utc_day
 from tapline.schemas import LISTING_COLUMNS
 from tapline.sources.pages import classify_pages
@@ -126,41 +127,20 @@ def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_ts), valid_to (the next version's valid_from, NULL while current),
     the run that introduced it, and current.
 
-    An id may hold a large share of the log, so no window ever spans all of
-    its rows: repeats are collapsed map-side first, changes are found by
-    windows per (id, UTC day), and the rows at day boundaries are stitched
-    with a window over the small per-(id, day) summary.
+    An id may hold a large share of the log, so no window spans its rows:
+    repeats are collapsed map-side first, and the rest is sorted by ranges, each
+    of which takes over the last row of the one before.
     """
     values = [c for c in LISTING_COLUMNS if c != "id"]
-    log = read_table(spark, tables_dir, "bronze_log").where(F.col("id").isNotNull())
-    rows = (log.select("id", "ingest_ts", "run_id", *values).distinct()
-            .withColumn("day", utc_day(F.col("ingest_ts")))
-            .withColumn("v", F.struct(*values))
-            .withColumn("k", F.struct("ingest_ts", "run_id", *values)))
-    in_day = Window.partitionBy("id", "day").orderBy("k")
-    rows = rows.withColumn("prev_v", F.lag("v").over(in_day))
-
-    # Last values of each (id, day), and of the previous day that had rows.
-    days = rows.groupBy("id", "day").agg(F.max("k").alias("last_k"), F.min("k").alias("first_k"))
-    by_day = Window.partitionBy("id").orderBy("day")
-    days = (days.withColumn("prev_last_k", F.lag("last_k").over(by_day))
-            .select("id", "day", F.col("prev_last_k").alias("boundary_k"),
-                    F.col("first_k").alias("day_first_k")))
-    rows = rows.join(days, ["id", "day"])
-    before = F.when(F.col("prev_v").isNotNull(), F.col("prev_v")).otherwise(
-        F.struct(*[F.col(f"boundary_k.{c}").alias(c) for c in values]))
-    first_ever = F.col("prev_v").isNull() & F.col("boundary_k").isNull()
-    changed = first_ever | ~before.eqNullSafe(F.col("v"))
-    starts = rows.where(changed).select("id", "day", "k", "ingest_ts", "run_id", *values)
-
-    # Each version ends where the next one starts: within its day, else at the
-    # first start of a later day, found through the per-(id, day) summary.
-    next_in_day = F.lead("ingest_ts").over(Window.partitionBy("id", "day").orderBy("k"))
-    starts = starts.withColumn("valid_to", next_in_day)
-    day_starts = starts.groupBy("id", "day").agg(F.min("k.ingest_ts").alias("first_start"))
-    following = (day_starts.withColumn("next_day_start", F.lead("first_start").over(by_day))
-                 .select("id", "day", "next_day_start"))
-    history = (starts.join(following, ["id", "day"])
-               .withColumn("valid_to", F.coalesce("valid_to", "next_day_start")))
-    return history.select("id", *values, F.col("ingest_ts").alias("valid_from"), "valid_to",
-                          "run_id", F.col("valid_to").isNull().alias("current"))
+    order = ["id", "ingest_ts", "run_id", *values]
+    rows = read_table(spark, tables_dir, "bronze_log").where("id IS NOT NULL").select(*order).distinct()
+    version = F.struct("id", *values)
+    starts = with_previous(rows, [F.col(c) for c in order], before=version).where(
+        ~F.col("before").eqNullSafe(version))
+    # Backwards, the row before is the next version.
+    history = with_previous(starts.drop("before"), [F.col(c).desc() for c in order],
+                            next_id=F.col("id"), next_start=F.col("ingest_ts"))
+    replaced = F.col("next_id").eqNullSafe(F.col("id"))
+    return history.select("id", *values, F.col("ingest_ts").alias("valid_from"),
+                          F.when(replaced, F.col("next_start")).alias("valid_to"), "run_id",
+                          (~replaced).alias("current"))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tapline.operators.ordering import with_latest, with_running
+from tapline.operators.ordering import with_latest, with_previous, with_running
 
 
 def test_running_sums(spark):
@@ -34,3 +34,13 @@ def test_latest_values(spark):
         expected.append((k, v, seen))
     assert sorted(map(tuple, found.collect())) == expected
     assert with_latest(df.where("k < 0"), [F.col("k")], seen=F.col("v")).count() == 0
+
+
+def test_previous_values(spark):
+    draw = random.Random(3)
+    rows = [(i, draw.choice([None, "a", "b"])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(7)
+    found = with_previous(df, [F.col("k").desc()], above=F.col("v"), place=F.col("k"))
+    expected = [(k, v, *((rows[k + 1][1], k + 1) if k + 1 < len(rows) else (None, None))) for k, v in rows]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == expected
+    assert with_previous(df.where("k < 0"), [F.col("k")], above=F.col("v")).count() == 0
