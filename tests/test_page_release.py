@@ -5,38 +5,56 @@ from __future__ import annotations
 import itertools
 import json
 
-import pandas as pd
+from pyspark.sql import Row
 
-from tapline.streaming.pages import release_pages
+from tapline.streaming.pages import page_release
 
 
 class FakeState:
-    """A stand-in for Spark's group state, made up for the test."""
+    """A stand-in for Spark's value and map state, made up for the test."""
 
     def __init__(self):
-        self.value = None
+        self.value, self.pages, self.written = None, {}, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    getMapState = lambda self, name, key, value: self
 
-    @property
     def exists(self):
         return self.value is not None
 
-    @property
     def get(self):
         return self.value
 
     def update(self, value):
         self.value = value
 
+    def keys(self):
+        return iter(list(self.pages))
+
+    def getValue(self, key):
+        return self.pages[key]
+
+    def updateValue(self, key, value):
+        self.written.append(key[0])
+        self.pages[key] = value
 
-def batch(run_id, rows):
-    return pd.DataFrame({"run_id": [run_id] * len(rows), "page": [p for p, _ in rows],
-                         "body": [b for _, b in rows],
-                         "n_records": [None if b is None else len(json.loads(b)) for _, b in rows]})
+    def removeKey(self, key):
+        del self.pages[key]
+
+    def clear(self):
+        self.pages.clear()
 
 
 def released(state, rows, run_id=7):
-    out = list(release_pages((run_id,), iter([batch(run_id, rows)]), state))
-    return [] if not out else list(out[0]["page"])
+    release = page_release()
+    release.init(state)
+    rows = [Row(run_id=run_id, page=p, body=b, n_records=None if b is None else len(json.loads(b)))
+            for p, b in rows]
+    out = list(release.handleInputRows((run_id,), iter(rows), None))
+    assert all(r.run_id == run_id and r.body for r in out)
+    return [r.page for r in out]
 
 
 def body(n):
@@ -48,18 +66,18 @@ def test_pages_wait_for_gaps_and_release_in_order():
     assert released(state, [(2, body(2)), (3, body(1))]) == []
     assert released(state, [(1, body(3))]) == [1, 2, 3]
     assert released(state, [(2, body(2)), (1, body(3))]) == []
-    assert state.get[0] == 4 and state.get[1] is False
+    assert state.value == (4, False)
 
 
 def test_empty_or_failed_page_stops_the_run():
     state = FakeState()
     assert released(state, [(1, body(1)), (3, body(1))]) == [1]
     assert released(state, [(2, "[]")]) == []
-    assert state.get[1] is True and json.loads(state.get[2]) == {}
+    assert state.value == (2, True) and not state.pages
     assert released(state, [(4, body(1))]) == []
     failed = FakeState()
     assert released(failed, [(1, None), (2, body(1))]) == []
-    assert failed.get[1] is True
+    assert failed.value == (1, True) and not failed.pages
 
 
 def test_pages_are_released_whenever_they_arrive():
@@ -69,10 +87,17 @@ def test_pages_are_released_whenever_they_arrive():
         assert [n for page in order for n in released(state, [page])] == [1, 2, 3]
 
 
-def test_release_across_chunks_of_one_call():
+def test_a_batch_writes_only_the_pages_that_it_brings():
+    state = FakeState()
+    assert released(state, [(2, body(1)), (4, body(1))]) == []
+    assert released(state, [(6, body(1)), (4, body(1))]) == []
+    assert state.written == [2, 4, 6]
+    assert released(state, [(1, body(2)), (3, body(1))]) == [1, 2, 3, 4]
+    assert state.value == (5, False) and list(state.pages) == [(6,)]
+
+
+def test_a_stop_may_wait_behind_a_gap():
     state = FakeState()
-    chunks = [batch(7, [(2, body(1)), (4, body(1))]), batch(7, [(1, body(2))]),
-              batch(7, [(3, body(1))])]
-    out = list(release_pages((7,), iter(chunks), state))
-    assert [list(df["page"]) for df in out] == [[1, 2], [3, 4]]
-    assert state.get[0] == 5 and json.loads(state.get[2]) == {}
+    assert released(state, [(3, None), (4, body(1)), (2, body(1))]) == []
+    assert released(state, [(1, body(1))]) == [1, 2]
+    assert state.value == (3, True) and not state.pages
