@@ -51,6 +51,12 @@ def test_scores_equal_plain_counting(spark, slice_tokens):
     assert sum(r[5] for r in held_out) > sum(r[4] for r in held_out) + 100
 
 
+def test_weights_are_learned_from_every_slice(spark):
+    df = spark.createDataFrame(list(made_texts()), "doc_id long, text string").coalesce(1)
+    many, one = (with_scores(df, F.lit(True), slice_tokens=n)[1] for n in (100, 1 << 20))
+    assert many.weights == pytest.approx(one.weights, abs=1e-9)
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     scored, model = with_scores(df, F.lit(False))
