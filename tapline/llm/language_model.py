@@ -38,8 +38,8 @@ HASH_BITS = 56
 PLACE_BYTES, HASH_BYTES, COUNT_BYTES = 4, 6, 6
 #: Distinct words and pairs that one part has to count, about, and the least parts for a task.
 PART_TOKENS, TASK_PARTS = 4_000_000, 4
-#: The weights are learned on one slice in so many of each task, the first included.
-LEARNED_SLICES = 8
+#: Tokens that the weights are learned from at a time, unless one document has more.
+PORTION_TOKENS = 1 << 17
 #: Steps per halving by which probabilities are told apart when weights are learned.
 FINENESS = 4
 
@@ -87,10 +87,10 @@ def token_slices(batches: Iterator[pa.RecordBatch], slice_tokens: int) -> Iterat
         hashes = hashes >> np.uint64(64 - HASH_BITS) & ~np.uint64(1)
         keys = pa.array([[r["key"] for r in rows]], pa.list_(key_type))
         return pa.RecordBatch.from_arrays([
-            pa.array([(task << 32) + number]), pa.array([number]), keys, pa.array([learns.tolist()]),
+            pa.array([(task << 32) + number]), keys, pa.array([learns.tolist()]),
             pa.array([sizes]), pa.array([int(sizes[learns].sum())]), pa.array([packed(hashes, 8)]),
             pa.array([packed(np.concatenate(tokens), PLACE_BYTES)])],
-            ["slice", "number", "keys", "learns", "sizes", "learned", "words", "tokens"])
+            ["slice", "keys", "learns", "sizes", "learned", "words", "tokens"])
 
     size = 0
     for batch in batches:
@@ -115,12 +115,14 @@ class Slice:
     def __init__(self, row: pa.RecordBatch) -> None:
         self.row, self.sizes = row, np.array(row["sizes"][0].as_py(), np.int64)
         self.learns = np.array(row["learns"][0].as_py(), bool)
-        self.tokens = unpacked(row["tokens"][0].as_py(), PLACE_BYTES).astype(np.int64)
-        self.before = np.r_[0, self.tokens[:-1]]
+        self.tokens = unpacked(row["tokens"][0].as_py(), PLACE_BYTES).astype(np.int32)
+        self.before = np.r_[np.int32(0), self.tokens[:-1]]
         words = unpacked(row["words"][0].as_py(), 8)
-        self.hashes, at = np.unique(
-            np.r_[words, pair_hashes(words[self.before], words[self.tokens])], return_inverse=True)
-        self.word_at, self.pair_at = at[:len(words)], at[len(words):]
+        pairs = pair_hashes(words[self.before], words[self.tokens])
+        # Sorting and searching needs a fraction of the memory of a sort that keeps places.
+        found = np.sort(np.r_[words, pairs])
+        self.hashes = found[np.r_[True, found[1:] != found[:-1]]]
+        self.word_at, self.pair_at = (np.searchsorted(self.hashes, h).astype(np.int32) for h in (words, pairs))
 
     def counts(self) -> np.ndarray:
         """How often the learning documents of the slice hold each word and pair."""
@@ -130,14 +132,22 @@ class Slice:
 
     def answered(self) -> np.ndarray:
         """The count of each hash in all learning documents."""
-        return np.concatenate([unpacked(c, COUNT_BYTES) for c in self.row["counts"][0].as_py()]).astype(np.int64)
+        return np.concatenate([unpacked(c, COUNT_BYTES) for c in self.row["counts"][0].as_py()]).view(np.int64)
 
-    def own(self, items: np.ndarray) -> np.ndarray:
-        """How often the document of each token holds the token's item."""
-        document = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        _, at, counts = np.unique(document * (int(items.max()) + 1) + items, return_inverse=True,
-                                  return_counts=True)
-        return counts[at]
+    def portions(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and document numbers of the learning documents' tokens, some whole documents at a time."""
+        stops = np.cumsum(self.sizes)
+        for some in np.split(np.arange(len(stops)), np.flatnonzero(np.diff(stops // PORTION_TOKENS)) + 1):
+            document = np.repeat(some, self.sizes[some])
+            used = self.learns[document]
+            if used.any():
+                yield np.flatnonzero(used) + stops[some[0]] - self.sizes[some[0]], document[used]
+
+
+def own_counts(document: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """How often the document of each token holds the token's item."""
+    _, at, counts = np.unique(document * (int(items.max()) + 1) + items, return_inverse=True, return_counts=True)
+    return counts[at]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
@@ -163,7 +173,8 @@ class Mixture:
                      np.full(len(pair), 1 / (self.types + 1))]
 
     def log_probability(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        parts = self.estimates(pair, context, word, self.tokens) * self.weights[self.buckets(context)]
+        parts = self.estimates(pair, context, word, self.tokens)
+        parts *= self.weights[self.buckets(context)]
         return np.log10(parts.sum(axis=1))
 
 
@@ -210,9 +221,9 @@ def with_scores(df: DataFrame, learns: Column, key: str = "doc_id", text: str =
                      F.coalesce(learns, F.lit(False)).alias("learns"))
     key_type = rows.schema["key"].dataType.simpleString()
     slices = stored(rows.mapInArrow(lambda batches: token_slices(batches, slice_tokens), f"""
-        slice long, number long, keys array<{key_type}>, learns array<boolean>, sizes array<int>,
+        slice long, keys array<{key_type}>, learns array<boolean>, sizes array<int>,
         learned long, words binary, tokens binary"""), "model-slices")
-    total = slices.agg(F.sum("learned").alias("learned"), F.sum(F.aggregate(
+    total = slices.agg(F.count("slice").alias("slices"), F.sum("learned").alias("learned"), F.sum(F.aggregate(
         "sizes", F.lit(0).cast("long"), lambda n, size: n + size)).alias("tokens")).first()
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(8, int(max(TASK_PARTS * tasks, (total["tokens"] or 0) // PART_TOKENS)).bit_length())
@@ -225,12 +236,14 @@ def with_scores(df: DataFrame, learns: Column, key: str = "doc_id", text: str =
             spans = list(zip(starts, [*starts[1:], len(part)]))
             yield pa.RecordBatch.from_arrays([
                 pa.array(part[starts]), pa.array([found.row["slice"][0].as_py()] * len(starts)),
-                pa.array([packed(found.hashes[a:b], HASH_BYTES) for a, b in spans]),
+                # Sorted hashes differ by less than they are, which leaves high bytes empty.
+                pa.array([packed(np.diff(found.hashes[a:b], prepend=base), HASH_BYTES)
+                          for (a, b), base in zip(spans, part[starts].astype(np.uint64) << inside)]),
                 pa.array([packed(counts[a:b], COUNT_BYTES) for a, b in spans])],
                 ["part", "slice", "hashes", "counts"])
 
     def answers(table: pa.Table) -> pa.Table:
-        asked = [unpacked(h, HASH_BYTES) for h in table["hashes"].to_pylist()]
+        asked = [np.cumsum(unpacked(h, HASH_BYTES)) for h in table["hashes"].to_pylist()]
         counts = np.concatenate([unpacked(c, COUNT_BYTES) for c in table["counts"].to_pylist()])
         hashes, at = np.unique(np.concatenate(asked), return_inverse=True)
         sums = np.bincount(at, counts).astype(np.int64)
@@ -244,35 +257,33 @@ def with_scores(df: DataFrame, learns: Column, key: str = "doc_id", text: str =
         answers, "slice long, part long, types long, counts binary"), "model-counts")
     tokens, types = total["learned"] or 0, counted.agg(F.sum("types")).first()[0] or 0
 
-    def answered(some: DataFrame) -> DataFrame:
-        """Slices with the counts of their hashes, in order."""
-        parts = counted.groupBy("slice").agg(F.transform(F.sort_array(F.collect_list(
+    def answered() -> DataFrame:
+        """Slices with the counts of their hashes, in order; a task gets few, since it holds them all."""
+        width = max(total["slices"], 1)
+        parts = counted.repartition(width, "slice").groupBy("slice").agg(F.transform(F.sort_array(F.collect_list(
             F.struct("part", "counts"))), lambda p: p["counts"]).alias("counts"))
-        return some.join(parts, "slice")
+        return slices.repartition(width, "slice").join(parts, "slice")
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _slices(batches):
-            used = np.repeat(found.learns, found.sizes)
-            if not used.any():
-                continue
             counts = found.answered()
             words = counts[found.word_at]
-            own_pair, own_word, own_context = (
-                found.own(items)[used] for items in (found.pair_at, found.tokens, found.before))
-            context = words[found.before][used] - own_context
-            estimates = model.estimates(
-                counts[found.pair_at][used] - own_pair, context, words[found.tokens][used] - own_word,
-                tokens - np.repeat(found.sizes, found.sizes)[used])[:, :2]
-            # Level 0 is an estimate of zero, higher ones are smaller by steps.
-            level = np.where(estimates > 0, 1 + np.rint(-FINENESS * np.log2(np.maximum(
-                estimates, 2.0 ** -60))), 0).astype(np.int64)
-            place, n = np.unique((model.buckets(context) * 256 + level[:, 0]) * 256 + level[:, 1],
-                                 return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], ["place", "n"])
+            for at, document in found.portions():
+                pair, word, before = found.pair_at[at], found.tokens[at], found.before[at]
+                context = words[before] - own_counts(document, before)
+                estimates = model.estimates(
+                    counts[pair] - own_counts(document, pair), context,
+                    words[word] - own_counts(document, word), tokens - found.sizes[document])[:, :2]
+                # Level 0 is an estimate of zero, higher ones are smaller by steps.
+                level = np.where(estimates > 0, 1 + np.rint(-FINENESS * np.log2(np.maximum(
+                    estimates, 2.0 ** -60))), 0).astype(np.int64)
+                place, n = np.unique((model.buckets(context) * 256 + level[:, 0]) * 256 + level[:, 1],
+                                     return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], ["place", "n"])
 
     model = Mixture(np.full((64, 3), 1 / 3), tokens, types)
     # As many rows as there are buckets and levels of both estimates, at most.
-    seen = answered(slices.where(F.col("number") % LEARNED_SLICES == 0)).mapInArrow(
+    seen = answered().mapInArrow(
         events, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()
     place, n = (np.array([r[c] for r in seen], np.int64) for c in ("place", "n"))
     level = np.c_[place // 256 % 256, place % 256]
@@ -294,7 +305,7 @@ def with_scores(df: DataFrame, learns: Column, key: str = "doc_id", text: str =
                 [found.row["keys"].flatten(), pa.array(found.learns), pa.array(found.sizes), *map(pa.array, sums)],
                 ["key", "learns", "n_tokens", "n_known", "base_score", "score"])
 
-    result = answered(slices).mapInArrow(scored, f"""key {key_type}, learns boolean, n_tokens long,
+    result = answered().mapInArrow(scored, f"""key {key_type}, learns boolean, n_tokens long,
         n_known long, base_score double, score double""")
     return result.withColumnRenamed("key", key), model
 
