@@ -380,3 +380,15 @@ def test_landed_lines_keep_every_key(spark, scratch):
     assert sorted((d["page"], d["pos"], d["record"]["id"]) for d in lines) == [(1, 0, "a"),
                                                                               (1, 1, "b")]
     assert {k for d in lines for k in d["record"]} == {"id", "tags", "social", "updated_at"}
+
+
+def test_only_a_landing_over_earlier_ones_replaces_folders(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    modes, mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, m: (modes.append(m), mode(self, m))[1])
+    for ids in ("ab", "c"):
+        rows = [(5, "20240101_000000", 1, i, json.dumps({"id": x})) for i, x in enumerate(ids)]
+        write_snapshots(spark.createDataFrame(rows, "run_id long, ingest string, page int, pos int, "
+                                              "record string"), f"{scratch}/snap")
+    assert modes == ["append", "overwrite"]
+    assert [json.loads(r.record)["id"] for r in read_snapshots(spark, f"{scratch}/snap").collect()] == ["c"]
