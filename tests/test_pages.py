@@ -392,3 +392,12 @@ def test_only_a_landing_over_earlier_ones_replaces_folders(spark, scratch, monke
                                               "record string"), f"{scratch}/snap")
     assert modes == ["append", "overwrite"]
     assert [json.loads(r.record)["id"] for r in read_snapshots(spark, f"{scratch}/snap").collect()] == ["c"]
+
+
+def test_placeholder_listings_follow_the_parsed_ones(spark, scratch):
+    rows = [(1, 1, 200, None, body([1])), (2, 1, 500, None, None)]
+    jobs.gated_batch_job(spark, *built_pages(spark, rows, {1: 1, 2: 1}), scratch, placeholder=True)
+    ids = lambda layer: sorted((r.run_id, r.id == "0000")
+                               for r in spark.read.parquet(f"{scratch}/{layer}").collect())
+    assert ids("conformed") == [(1, False)]
+    assert ids("prata") == [(1, False), (2, True)]
