@@ -1,7 +1,9 @@
 """The bronze JSON Lines log: append-only batches, read back whole.
 
 Nulls are written explicitly, so a column that is NULL throughout a batch
-still appears in its files, and timestamps keep microseconds.
+still appears in its files, and timestamps keep microseconds.  The repeated
+column names make the text several times as large as its values, so files are
+compressed; one task reads a compressed file, so each holds a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -16,12 +18,17 @@ from tapline.schemas import BRONZE_LOG_SCHEMA
 # Timestamp text written to and read from the log, microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Rows per compressed file.
+ROWS_PER_FILE = 250_000
+
 
 def append_json(batch: DataFrame, path: str) -> None:
     """Append a batch as JSON Lines; existing files are never rewritten."""
     (batch.write.mode("append")
      .option("ignoreNullFields", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("compression", "gzip")
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .json(path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timezone
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapline.plans import layers
 from tapline.schemas import BRONZE_LOG_SCHEMA, LISTING_SCHEMA
+from tapline.sources import jsonlog
 from tapline.sources.jsonlog import append_json, read_json_log
 from tapline.sources.layers import export_csv, overwrite_partitioned, read_csv, scan_layer
 from tests.conftest import bag, tables_dir
@@ -68,6 +70,14 @@ def test_json_log_keeps_null_columns_and_appends(spark, scratch):
     assert read_json_log(spark, path, BRONZE_LOG_SCHEMA).count() == 2
 
 
+def test_json_log_files_are_compressed_and_bounded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jsonlog, "ROWS_PER_FILE", 10)
+    append_json(spark.range(0, 35, 1, 1).withColumnRenamed("id", "run_id"), f"{scratch}/log")
+    assert len(glob.glob(f"{scratch}/log/*.json.gz")) == 4 == len(glob.glob(f"{scratch}/log/part-*"))
+    runs = [r.run_id for r in read_json_log(spark, f"{scratch}/log", BRONZE_LOG_SCHEMA).collect()]
+    assert sorted(runs) == list(range(35))
+
+
 def test_json_log_round_trip_on_odd_rows(spark, scratch):
     log = spark.read.parquet(f"{tables_dir('odd')}/bronze_log.parquet")
     append_json(log, f"{scratch}/log")
