@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from tapline.sources.staging import staged
 
+# Rows of a range.  Their number follows the table, so that a task's memory doesn't.
+ROWS_PER_RANGE = 50_000
+
 
 def _ordered(df: DataFrame, order: Sequence[Column], columns: dict[str, Column]) -> DataFrame:
     """``df`` sorted by ranges, with ``columns``, its range (_part) and its place in the order."""
-    placed = staged(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    rows = staged(df, "rows")
+    ranges = rows.count() // ROWS_PER_RANGE + 1
+    placed = staged(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                    .withColumn("_place", F.monotonically_increasing_id()), "ordered", replaces=rows)
+    # A given number of partitions keeps small ranges from being merged into large tasks.
     return placed.withColumns({"_part": F.shiftright("_place", 33),
-                               **{f"_value_{n}": c for n, c in columns.items()}})
+                               **{f"_value_{n}": c for n, c in columns.items()}}).repartition(ranges, "_part")
 
 
 def _earlier_ranges() -> WindowSpec:

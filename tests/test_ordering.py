@@ -2,11 +2,25 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tapline.operators import ordering
 from tapline.operators.ordering import with_latest, with_previous, with_running
 
 
+@pytest.fixture(autouse=True)
+def short_ranges(monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+
+
+def test_ranges_grow_in_number_not_in_size(spark):
+    found = with_previous(spark.range(3000), [F.col("id")], above=F.col("id"))
+    sizes = ordering._ordered(spark.range(3000), [F.col("id")], {}).groupBy("_part").count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < 500
+    assert found.where("above = id - 1").count() == 2999
+
+
 def test_running_sums(spark):
     draw = random.Random(1)
     rows = [(i, draw.choice("abc"), draw.randrange(9)) for i in range(3000)]
