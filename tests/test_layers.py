@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapline.plans import layers
 from tapline.schemas import BRONZE_LOG_SCHEMA, LISTING_SCHEMA
 from tapline.sources import jsonlog
+from tapline.sources import layers as layer_files
 from tapline.sources.jsonlog import append_json, read_json_log
 from tapline.sources.layers import export_csv, overwrite_partitioned, read_csv, scan_layer
 from tests.conftest import bag, tables_dir
@@ -55,6 +56,18 @@ def test_all_empty_state_reads_as_string_nulls(spark, scratch):
     assert back.first().state is None
 
 
+def test_frequent_partition_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layer_files, "PARTITIONED_TASK_BYTES", "4k")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    df = spark.range(0, 20_000, 1, 8).select(F.sha1(F.col("id").cast("string")).alias("id"),
+                                             F.lit("BR").alias("country"))
+    overwrite_partitioned(df, f"{scratch}/l", ["country"])
+    assert len(glob.glob(f"{scratch}/l/country=BR/*.parquet")) > 1
+    assert spark.read.parquet(f"{scratch}/l").count() == 20_000
+    assert spark.conf.get(key, None) == before
+
+
 def test_json_log_keeps_null_columns_and_appends(spark, scratch):
     ts = datetime(2024, 3, 1, 12, 0, 0, 123456, tzinfo=timezone.utc)
     row = tuple([None] * 16) + (5, ts)
