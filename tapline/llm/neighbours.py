@@ -2,9 +2,9 @@
 
 A bounded sample of the vectors gives a graph of nearest neighbours.  The graph
 is cut into parts of equal size with few neighbours apart, and a small neural
-network learns to tell a vector's part.  Every vector is indexed under its most
-probable part; a query visits several, and what it finds there is ranked by
-exact distance.
+network learns to tell a vector's part.  A task learns from the sample, so only
+the network reaches the driver.  Every vector is indexed under its most probable
+part; a query visits several, and what it finds there is ranked by exact distance.
 
 How many parts a query visits is measured on the sample, so that the share of
 true neighbours found reaches a target.  Parts of any size are searched in
@@ -13,6 +13,8 @@ blocks of rows, so no part has to fit in one task.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from tapline.llm.common import corpus_table, stored
 from tapline.session import ship_package
 
 #: The number of parts grows with the square root of the number of vectors, so that both the
-#: parts to choose from and the vectors in one part stay few; a driver can learn MAX_PARTS.
+#: parts to choose from and the vectors in one part stay few; one task can learn MAX_PARTS.
 PART_GROWTH, MAX_PARTS = 30, 1024
 #: Vectors fitted on: so many, and more for many parts.  Every vector is indexed.
 SAMPLE, SAMPLE_PER_PART = 8192, 64
@@ -33,19 +35,35 @@ GRAPH_NEIGHBOURS = 10
 TARGET = 0.94
 HIDDEN = 128
 BLOCK = 4096
+#: Numbers in one table of distances or votes while learning, which bounds its memory.
+CELLS = 2 ** 23
+
+
+def slices(rows: int, width: int) -> Iterator[slice]:
+    """Slices of ``rows`` rows whose tables of ``width`` columns hold at most CELLS numbers."""
+    step = max(1, CELLS // width)
+    return (slice(i, min(i + step, rows)) for i in range(0, rows, step))
 
 
 def graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """Indices of the ``count`` nearest other rows of each row."""
     squares = (vectors ** 2).sum(axis=1)
     found = []
-    for i in range(0, len(vectors), 1024):
-        apart = squares - 2 * vectors[i:i + 1024] @ vectors.T
-        apart[np.arange(len(apart)), i + np.arange(len(apart))] = np.inf
-        found.append(np.argpartition(apart, count - 1, axis=1)[:, :count])
+    for rows in slices(len(vectors), len(vectors)):
+        apart = squares - 2 * vectors[rows] @ vectors.T
+        apart[np.arange(len(apart)), rows.start + np.arange(len(apart))] = np.inf
+        # A copy, since a view would keep the whole table.
+        found.append(np.argpartition(apart, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 
+def votes(part: np.ndarray, parts: int, share: float = 1, dtype: type = np.int32) -> np.ndarray:
+    """For each row of part numbers, ``share`` times how often each part occurs in it."""
+    table = np.zeros((len(part), parts), dtype)
+    np.add.at(table, (np.repeat(np.arange(len(part)), part.shape[1]), part.ravel()), share)
+    return table
+
+
 def balanced_parts(vectors: np.ndarray, near: np.ndarray, parts: int) -> np.ndarray:
     """Cut the graph into ``parts`` parts of nearly equal size with few links between.
 
@@ -67,10 +85,11 @@ def balanced_parts(vectors: np.ndarray, near: np.ndarray, parts: int) -> np.ndar
         todo += [(rows[:cut], first, left), (rows[cut:], first + left, count - left)]
     most = int(np.ceil(1.1 * len(vectors) / parts))
     for _ in range(15):
-        links = np.zeros((len(vectors), parts), np.int32)
-        np.add.at(links, (np.repeat(np.arange(len(near)), near.shape[1]), part[near].ravel()), 1)
-        better = links.argmax(axis=1)
-        gain = links[np.arange(len(part)), better] - links[np.arange(len(part)), part]
+        better, gain = np.empty_like(part), np.empty_like(part)
+        for rows in slices(len(part), parts):
+            links = votes(part[near[rows]], parts)
+            each, better[rows] = np.arange(len(links)), links.argmax(axis=1)
+            gain[rows] = links[each, better[rows]] - links[each, part[rows]]
         sizes = np.bincount(part, minlength=parts)
         moved = 0
         for row in np.argsort(-gain, kind="stable")[:int((gain > 0).sum())]:
@@ -108,11 +127,7 @@ def fit_router(vectors: np.ndarray, parts: int, epochs: int = 40, seed: int = 3)
         return Router(centre, scale, (np.zeros((size, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)), 1)
     near = graph(vectors, min(GRAPH_NEIGHBOURS, len(vectors) - 1))
     part = balanced_parts(vectors, near, parts)
-    # The target of a row is where it and its neighbours are.
-    target = np.zeros((len(vectors), parts), np.float32)
-    both = np.c_[np.arange(len(near)), near]
-    np.add.at(target, (np.repeat(np.arange(len(near)), both.shape[1]), part[both].ravel()),
-              1 / both.shape[1])
+    both = part[np.c_[np.arange(len(near)), near]]
     x = (vectors - centre) / scale
     held = rng.permutation(len(x)) < len(x) // 5
     layers = [rng.normal(0, size ** -0.5, (size, HIDDEN)), np.zeros(HIDDEN),
@@ -126,7 +141,9 @@ def fit_router(vectors: np.ndarray, parts: int, epochs: int = 40, seed: int = 3)
             hidden = np.maximum(x[batch] @ layers[0] + layers[1], 0)
             logits = hidden @ layers[2] + layers[3]
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = (odds / odds.sum(axis=1, keepdims=True) - target[batch]) / len(batch)
+            # The target of a row is where it and its neighbours are.
+            target = votes(both[batch], parts, 1 / both.shape[1], np.float32)
+            error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(batch)
             back = error @ layers[2].T * (hidden > 0)
             slopes = [x[batch].T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
             step += 1
@@ -137,9 +154,12 @@ def fit_router(vectors: np.ndarray, parts: int, epochs: int = 40, seed: int = 3)
                 layers[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (
                     np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
     router = Router(centre, scale, tuple(layers), parts)
-    order = router.ranked(vectors)
-    found = (order[held][:, :, None] == order[near[held], 0][:, None, :]).mean(axis=2)
-    visits = 1 + int((found.mean(axis=0).cumsum() < TARGET).sum())
+    home = np.concatenate([router.ranked(vectors[rows])[:, 0] for rows in slices(len(vectors), parts)])
+    asking, found = np.flatnonzero(held), np.zeros(parts, np.int64)
+    for rows in slices(len(asking), parts * near.shape[1]):
+        order = router.ranked(vectors[asking[rows]])
+        found += (order[:, :, None] == home[near[asking[rows]]][:, None, :]).sum(axis=(0, 2))
+    visits = 1 + int((found.cumsum() / found.sum() < TARGET).sum())
     return Router(centre, scale, tuple(layers), min(visits, parts))
 
 
@@ -160,6 +180,22 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return tuple(np.concatenate(part) for part in zip(*rows))
 
 
+def learned_router(vectors: DataFrame, rows: int, parts: int) -> Router:
+    """A router fitted by one task to a sample of the ``rows`` rows (id, vector)."""
+    size = max(SAMPLE, SAMPLE_PER_PART * parts)
+    # The rows with the smallest hashes; a bound on the hash leaves few more than those to order.
+    last = int(min(1.0, 1.5 * size / rows) * 2 ** 64) - 2 ** 63 - 1
+    sample = vectors.where(F.xxhash64("id") <= F.lit(last)).orderBy(F.xxhash64("id"), "id").limit(size)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [np.stack(batch["vector"]) for batch in batches if len(batch)]
+        if held:
+            yield pd.DataFrame({"router": [pickle.dumps(fit_router(np.concatenate(held), parts))]})
+
+    fitted = sample.select(F.col("vector").cast("array<float>").alias("vector")).coalesce(1)
+    return pickle.loads(fitted.mapInPandas(learn, "router binary").first()["router"])
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id",
                        vector: str = "embedding", count: int = 10) -> DataFrame:
     """The ``count`` nearest neighbours found for each row where ``is_query`` holds.
@@ -183,9 +219,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
         return vectors.sparkSession.createDataFrame([], result)
     usable = usable.where(F.size("vector") == shape["size"])
     parts = max(1, min(MAX_PARTS, int((shape["count"] / PART_GROWTH) ** 0.5)))
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, SAMPLE_PER_PART * parts)).select(
-        F.col("vector").cast("array<float>").alias("vector")).toPandas()
-    router = fit_router(np.stack(sample["vector"]), parts)
+    router = learned_router(usable, shape["count"], parts)
 
     @F.pandas_udf("array<int>")
     def route(batch: pd.Series) -> pd.Series:

@@ -1,7 +1,9 @@
 """Chat layouts, reversible formatting, and recall of the vector search."""
 
 import hashlib
+import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -65,6 +67,29 @@ def test_recall_and_odd_vectors(spark, monkeypatch):
         assert [r for r, *_ in own] == list(range(1, 11)) and own == sorted(own, key=lambda r: r[1:])
 
 
+def test_learning_keeps_no_table_of_all_distances():
+    vectors = np.random.default_rng(4).normal(0, 1, (6000, 4)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        neighbours.graph(vectors, 10)
+        assert tracemalloc.get_traced_memory()[1] < 6000 * 6000 * 8 * 0.8
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_learns_the_parts(spark, monkeypatch):
+    driver, fit = os.getpid(), neighbours.fit_router
+
+    def fit_elsewhere(*args):
+        assert os.getpid() != driver
+        return fit(*args)
+
+    monkeypatch.setattr(neighbours, "fit_router", fit_elsewhere)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(0, 1, (300, 4)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(df, F.col("vec_id") == 7).count() == 10
+
+
 def test_fields_that_no_layout_names_are_ignored(spark):
     # The chat records are made up for the test.
     records = ['{"id": 7, "messages": [{"role": "user", "content": "q", "name": "x"}], "tags": ["a"]}',
